@@ -44,14 +44,21 @@ def active_directory(users: DataFrame) -> DataFrame:
         F.coalesce(F.col("admin"), F.lit(False)).alias("admin"))
 
 
-def seed_root_admin(users: DataFrame, password_hash: str) -> DataFrame:
-    """``users`` plus an admin named 'root' when no user is active; otherwise unchanged."""
+def root_admin_row(users: DataFrame, password_hash: str) -> DataFrame:
+    """A one-row 'root' admin when no user is active, otherwise no rows.
+
+    Its id follows the largest user_id (1 for an empty table).
+    """
     stats = users.agg(F.count(F.when(F.col("deleted") == F.lit(False), 1)).alias("active"),
                       F.coalesce(F.max("user_id"), F.lit(0)).alias("top"))
-    root = stats.where(F.col("active") == 0).select(
+    return stats.where(F.col("active") == 0).select(
         (F.col("top") + 1).alias("user_id"), F.lit("root").alias("username"),
         F.lit(password_hash).alias("password_hash"), F.lit(True).alias("admin"), F.lit(False).alias("deleted"))
-    return users.select(*USER_COLUMNS).unionByName(root)
+
+
+def seed_root_admin(users: DataFrame, password_hash: str) -> DataFrame:
+    """``users`` plus a root admin when no user is active; otherwise unchanged."""
+    return users.select(*USER_COLUMNS).unionByName(root_admin_row(users, password_hash))
 
 
 def _commands(commands: DataFrame, name: str) -> DataFrame:
