@@ -70,8 +70,7 @@ def account_command_batch(spark: SparkSession, data_dir: str, out_dir: str | Non
     new_accounts = store.save(accts, folder, "accounts")
     if jdbc_url:
         props = jdbc_properties or {}
-        jdbc.write_jdbc(new_holders, jdbc_url, "holders", props, mode="overwrite",
-                        column_types="username VARCHAR(256), password_hash VARCHAR(64), name VARCHAR(256)")
+        jdbc.write_jdbc(new_holders, jdbc_url, "holders", props, mode="overwrite")
         jdbc.write_jdbc(new_accounts, jdbc_url, "accounts", props, mode="overwrite")
     return saved
 
@@ -180,3 +179,36 @@ def statement_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history command answered with the holder's numbered legacy statement."""
     return journal.statement_requests(_table(spark, data_dir, "account_commands"),
                                       _table(spark, data_dir, "holders"), _table(spark, data_dir, "ledger_entries"))
+
+
+# ---- relational database ----
+
+ACCOUNTS_JDBC_SCHEMA = "user_id BIGINT, account_number BIGINT, balance DECIMAL(18,2)"
+
+
+def import_accounts_jdbc(spark: SparkSession, url: str, properties: dict[str, str], table: str = "accounts",
+                         num_partitions: int | None = None) -> DataFrame:
+    """Load the bank's accounts from a relational database in parallel user_id ranges."""
+    from tally.sources import jdbc
+
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    loaded = jdbc.read_jdbc(spark, url, table, "user_id", n, properties, schema=ACCOUNTS_JDBC_SCHEMA)
+    return loaded.select(F.col("user_id").cast("bigint"), F.col("account_number").cast("bigint"),
+                         F.col("balance").cast("decimal(18,2)"))
+
+
+def publish_holders_jdbc(spark: SparkSession, data_dir: str, url: str, properties: dict[str, str],
+                         table: str = "balance_view", num_partitions: int | None = None) -> DataFrame:
+    """Replace the database's balance view with holders joined to accounts, then read it back.
+
+    Write errors propagate; nothing is reported as published unless the write succeeded.
+    """
+    from tally.sources import jdbc
+
+    view = balance_view(spark, data_dir)
+    jdbc.write_jdbc(view, url, table, properties, mode="overwrite")
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    back = jdbc.read_jdbc(spark, url, table, "user_id", n, properties,
+                          schema="user_id BIGINT, account_number BIGINT, balance DECIMAL(18,2)")
+    return back.select(F.col("user_id").cast("bigint"), "username", "name",
+                       F.col("account_number").cast("bigint"), F.col("balance").cast("decimal(18,2)"))

@@ -6,13 +6,15 @@ Credentials and connection properties always come from the caller.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def key_range(spark: SparkSession, url: str, table: str, column: str,
               properties: dict[str, str]) -> tuple[int | None, int | None]:
-    """Smallest and largest value of ``column``, computed by the database."""
-    bounds = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds",
-                             properties=properties).collect()[0]
+    """Smallest and largest value of ``column``; the aggregate is pushed to the database,
+    which quotes the column in its own dialect."""
+    table_df = spark.read.option("pushDownAggregate", "true").jdbc(url, table, properties=properties)
+    bounds = table_df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
     return bounds["lo"], bounds["hi"]
 
 
