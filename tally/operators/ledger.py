@@ -10,7 +10,7 @@ later requests. :func:`settle_requests` therefore iterates:
 2. fold every account over its own requests plus the credits of the transfers
    currently assumed accepted, in (seq, leg) order;
 3. take the transfers the folds accepted as the next assumption, until the set is
-   unchanged.
+   unchanged; only the receivers of transfers that flipped need a new fold.
 
 A decision depends only on earlier decisions, so each round fixes at least the
 earliest wrong one; the fixed point is the serial result. Each round's assumption
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.money import MONEY, parse_account_number, parse_request_amount
 from tally.functions.text import jvm_trim
-from tally.operators.ordinals import dedupe_by
+from tally.operators.ordinals import broadcast_if_small, dedupe_by
 
 KINDS = ("deposit", "withdraw", "transfer")
 
@@ -36,8 +36,9 @@ KINDS = ("deposit", "withdraw", "transfer")
 OPEN, CREDIT, GUARDED_DEBIT = 0, 1, 2
 _LONG_MIN = -(1 << 63)
 
-EVENT_SCHEMA = "user_id bigint, seq bigint, leg int, op int, cents bigint"
-FOLD_SCHEMA = "user_id bigint, seq bigint, accepted boolean, balance_cents bigint"
+# peer is the receiving user of a transfer's debit; fold decisions carry it and the
+# amount along, so the next round's credits need no join back to the requests.
+FOLD_SCHEMA = "user_id bigint, seq bigint, accepted boolean, balance_cents bigint, peer bigint, cents bigint"
 
 # Rounds of transfer settlement before giving up; each round settles at least one more
 # transfer, so only long chains of transfers funding each other need many rounds.
@@ -69,15 +70,14 @@ def _fold_accounts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     so an account of any size streams through without being held in memory."""
     current, balance = None, 0
     for pdf in batches:
-        out_user, out_seq, out_ok, out_bal = [], [], [], []
-        users = pdf["user_id"].tolist()
-        seqs = pdf["seq"].tolist()
-        ops = pdf["op"].tolist()
-        cents = pdf["cents"].tolist()
-        for user, seq, op, amount in zip(users, seqs, ops, cents):
+        out_user, out_seq, out_ok, out_bal, out_peer, out_cents = [], [], [], [], [], []
+        peers = pdf["peer"].astype(object).where(pdf["peer"].notna(), None).tolist()
+        for user, seq, op, amount, peer in zip(pdf["user_id"].tolist(), pdf["seq"].tolist(), pdf["op"].tolist(),
+                                               pdf["cents"].tolist(), peers):
             if user != current:
                 if current is not None:
-                    out_user.append(current); out_seq.append(None); out_ok.append(None); out_bal.append(balance)
+                    out_user.append(current); out_seq.append(None); out_ok.append(None)
+                    out_bal.append(balance); out_peer.append(None); out_cents.append(None)
                 current, balance = user, 0
             if op == OPEN:
                 balance = amount
@@ -87,14 +87,19 @@ def _fold_accounts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 accepted = balance - amount >= 0
                 if accepted:
                     balance -= amount
-                out_user.append(user); out_seq.append(seq); out_ok.append(accepted); out_bal.append(None)
-        yield pd.DataFrame({"user_id": pd.array(out_user, dtype="Int64"), "seq": pd.array(out_seq, dtype="Int64"),
-                            "accepted": pd.array(out_ok, dtype="boolean"),
-                            "balance_cents": pd.array(out_bal, dtype="Int64")})
+                out_user.append(user); out_seq.append(seq); out_ok.append(accepted)
+                out_bal.append(None); out_peer.append(peer); out_cents.append(amount)
+        if out_user:
+            yield _fold_frame(out_user, out_seq, out_ok, out_bal, out_peer, out_cents)
     if current is not None:
-        yield pd.DataFrame({"user_id": pd.array([current], dtype="Int64"), "seq": pd.array([None], dtype="Int64"),
-                            "accepted": pd.array([None], dtype="boolean"),
-                            "balance_cents": pd.array([balance], dtype="Int64")})
+        yield _fold_frame([current], [None], [None], [balance], [None], [None])
+
+
+def _fold_frame(users, seqs, oks, balances, peers, cents) -> pd.DataFrame:
+    return pd.DataFrame({"user_id": pd.array(users, dtype="Int64"), "seq": pd.array(seqs, dtype="Int64"),
+                         "accepted": pd.array(oks, dtype="boolean"),
+                         "balance_cents": pd.array(balances, dtype="Int64"),
+                         "peer": pd.array(peers, dtype="Int64"), "cents": pd.array(cents, dtype="Int64")})
 
 
 def fold_events(events: DataFrame) -> DataFrame:
@@ -107,7 +112,8 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 def _opening_events(accounts: DataFrame) -> DataFrame:
     return accounts.select("user_id", F.lit(_LONG_MIN).alias("seq"), F.lit(0).alias("leg"),
-                           F.lit(OPEN).alias("op"), _cents("balance").alias("cents"))
+                           F.lit(OPEN).alias("op"), _cents("balance").alias("cents"),
+                           F.lit(None).cast("bigint").alias("peer"))
 
 
 @dataclass
@@ -138,36 +144,51 @@ def judge_static(cleaned: DataFrame, accounts: DataFrame) -> DataFrame:
 def _request_events(pending: DataFrame) -> DataFrame:
     """Events every round shares: deposits and guarded debits of pending requests."""
     op = F.when(F.col("kind") == "deposit", F.lit(CREDIT)).otherwise(F.lit(GUARDED_DEBIT))
-    return pending.select("user_id", "seq", F.lit(0).alias("leg"), op.alias("op"), _cents("amount").alias("cents"))
+    receiver = F.col("receiver_id") if "receiver_id" in pending.columns else F.lit(None)
+    peer = F.when(F.col("kind") == "transfer", receiver)
+    return pending.select("user_id", "seq", F.lit(0).alias("leg"), op.alias("op"), _cents("amount").alias("cents"),
+                          peer.cast("bigint").alias("peer"))
 
 
-def _credit_events(transfers: DataFrame) -> DataFrame:
-    return transfers.select(F.col("receiver_id").alias("user_id"), "seq", F.lit(1).alias("leg"),
-                            F.lit(CREDIT).alias("op"), _cents("amount").alias("cents"))
+def _credit_events(accepted: DataFrame) -> DataFrame:
+    """Receiver legs of accepted transfers, from rows of (seq, peer, cents)."""
+    return accepted.select(F.col("peer").alias("user_id"), "seq", F.lit(1).alias("leg"), F.lit(CREDIT).alias("op"),
+                           "cents", F.lit(None).cast("bigint").alias("peer"))
 
 
 def settle_requests(raw: DataFrame, accounts: DataFrame, max_rounds: int = MAX_ROUNDS) -> Settlement:
-    """Settle raw money requests in seq order as if typed one by one."""
+    """Settle raw money requests in seq order as if typed one by one.
+
+    The first round folds every account. Later rounds refold only the accounts whose
+    incoming credits changed, i.e. the receivers of transfers whose acceptance
+    flipped, and keep every other account's previous fold.
+    """
     judged = judge_static(clean_requests(raw), accounts).checkpoint(eager=True)
     pending = judged.where(F.col("status").isNull())
-    transfers = pending.where(F.col("kind") == "transfer").select("seq", "receiver_id", "amount")
     base_events = _opening_events(accounts).unionByName(_request_events(pending)).checkpoint(eager=True)
-    assumed = transfers.select("seq").checkpoint(eager=True)
-    rounds = 0
+    assumed = base_events.where(F.col("peer").isNotNull()).select("seq", "peer", "cents")
+    folded = fold_events(base_events.unionByName(_credit_events(assumed))).checkpoint(eager=True)
+    rounds = 1
     while True:
-        rounds += 1
-        credits = _credit_events(transfers.join(assumed, "seq", "left_semi"))
-        folded = fold_events(base_events.unionByName(credits)).checkpoint(eager=True)
-        decisions = folded.where(F.col("seq").isNotNull())
-        accepted = (decisions.where("accepted").select("seq")
-                    .join(transfers.select("seq"), "seq", "left_semi").checkpoint(eager=True))
-        changed = (assumed.join(accepted, "seq", "left_anti").limit(1).count()
-                   + accepted.join(assumed, "seq", "left_anti").limit(1).count())
-        assumed = accepted
-        if changed == 0:
+        accepted = folded.where(F.col("accepted") & F.col("peer").isNotNull()).select("seq", "peer", "cents")
+        flipped = (assumed.select("seq", F.col("peer").alias("_before"))
+                   .join(accepted.select("seq", F.col("peer").alias("_after")), "seq", "full_outer")
+                   .where(F.col("_before").isNull() | F.col("_after").isNull())
+                   .select(F.coalesce("_before", "_after").alias("user_id"))
+                   .distinct().checkpoint(eager=True))
+        if flipped.isEmpty():
             break
         if rounds >= max_rounds:
             raise RuntimeError(f"transfer settlement did not converge in {max_rounds} rounds")
+        rounds += 1
+        assumed = accepted
+        dirty = broadcast_if_small(flipped)
+        events = base_events.join(dirty, "user_id", "left_semi").unionByName(
+            _credit_events(accepted).join(dirty, "user_id", "left_semi"))
+        folded = (folded.join(dirty, "user_id", "left_anti")
+                  .unionByName(fold_events(events))
+                  .checkpoint(eager=True))
+    decisions = folded.where(F.col("seq").isNotNull())
     verdicts = decisions.select("seq", F.when(F.col("accepted"), F.lit("ok"))
                                 .otherwise(F.lit("insufficient_funds")).alias("_fold"))
     statuses = (judged.join(verdicts, "seq", "left")
