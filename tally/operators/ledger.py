@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.money import MONEY, parse_account_number, parse_request_amount
 from tally.functions.text import jvm_trim
-from tally.operators.ordinals import broadcast_if_small, dedupe_by
+from tally.operators.ordinals import broadcast_if_small, dedupe_by, latest_per_key
 
 KINDS = ("deposit", "withdraw", "transfer")
 
@@ -199,6 +199,23 @@ def settle_requests(raw: DataFrame, accounts: DataFrame, max_rounds: int = MAX_R
     return Settlement(statuses, balances, rounds)
 
 
+def set_balances(accounts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Overwrite balances by user_id from ``updates`` (seq, user_id, balance).
+
+    With several updates for one user the highest seq wins; updates for unknown
+    users change nothing.
+    """
+    latest = latest_per_key(updates.select("user_id", "seq", "balance"), ["user_id"], "seq")
+    return accounts.join(latest.select("user_id", F.col("balance").alias("_new")), "user_id", "left").select(
+        "user_id", "account_number", F.coalesce("_new", "balance").cast(MONEY).alias("balance"))
+
+
+def status_summary(settlement: Settlement) -> DataFrame:
+    """Requests and their total amount per kind and status after settlement."""
+    return settlement.requests.groupBy("kind", "status").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
+
+
 def settlement_statuses(settlement: Settlement) -> DataFrame:
     """seq, user_id, kind, amount (NULL if invalid), to_account, status."""
     return settlement.requests.select("seq", "user_id", "kind", "amount", "to_account", "status")

@@ -30,6 +30,17 @@ def dedupe_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """One row per key: the row with the highest ``order`` value.
+
+    Planned as a partial aggregation, so a hot key is reduced inside every task
+    before the shuffle instead of being gathered into one.
+    """
+    others = [c for c in df.columns if c not in keys]
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_tally_best"))
+    return best.select(*keys, *[F.col(f"_tally_best.{c}").alias(c) for c in others])
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows."""
     n = df.limit(max_rows + 1).count()

@@ -112,3 +112,19 @@ def saved_word_counts(words: DataFrame, directory: DataFrame) -> DataFrame:
     active = directory.where(F.col("deleted") == F.lit(False)).select("user_id")
     return (active.join(counts, "user_id", "left")
             .select("user_id", F.coalesce("saved_count", F.lit(0)).cast("bigint").alias("saved_count")))
+
+
+def orphan_saved_words(words: DataFrame, directory: DataFrame) -> DataFrame:
+    """Saved rows whose owner is not an active user, with the reason.
+
+    reason: 'unknown_user' (no users row), 'deleted_user' (deleted true) or
+    'unmarked_user' (deleted NULL). Such rows still appear in listings and
+    trends, so this is the list to review before purging or reassigning them.
+    """
+    owners = directory.select("user_id", F.col("deleted").alias("_deleted"), F.lit(True).alias("_known"))
+    joined = words.join(owners, "user_id", "left")
+    reason = (F.when(F.col("_known").isNull(), F.lit("unknown_user"))
+              .when(F.col("_deleted").isNull(), F.lit("unmarked_user"))
+              .when(F.col("_deleted"), F.lit("deleted_user")))
+    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("word_id", "user_id", "word", "hit_count", "reason"))

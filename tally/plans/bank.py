@@ -99,7 +99,8 @@ def settle_and_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     folder = store.output_folder(spark, "settle_money_requests", out_dir)
     statuses = store.save(ledger.settlement_statuses(settlement), folder, "statuses")
     store.save(statuses.where(F.col("status") == "invalid"), folder, "quarantine")
-    balances = store.save(settlement.balances, folder, "accounts")
+    balances = store.save(ledger.set_balances(_table(spark, data_dir, "accounts"),
+                                              settlement.balances.withColumn("seq", F.lit(0))), folder, "accounts")
     entries = store.save(ledger.journal_entries(settlement), folder, "journal")
     return {"statuses": statuses, "accounts": balances, "journal": entries}
 
@@ -119,6 +120,11 @@ def journal_entries(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return settle_and_store(spark, data_dir, out_dir)["journal"]
 
 
+def request_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and amounts per kind and settlement status, for watching refusals."""
+    return ledger.status_summary(_settle(spark, data_dir))
+
+
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening + credits - debits against the settled closing balance, per account."""
     return ledger.reconcile(_settle(spark, data_dir), _table(spark, data_dir, "accounts"))

@@ -77,6 +77,11 @@ def saved_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.saved_word_counts(_words(spark, data_dir), read_table(spark, data_dir, "users"))
 
 
+def orphan_saved_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved rows of deleted, unmarked or unknown users, with the reason."""
+    return words.orphan_saved_words(_words(spark, data_dir), read_table(spark, data_dir, "users"))
+
+
 def saved_words_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each view_words command with the first printed page its actor may see.
 

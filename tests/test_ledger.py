@@ -141,3 +141,30 @@ def test_random_batches_equal_serial_loop(spark, rows):
     requests = [(i + 1, u, k, a, t) for i, (u, k, a, t) in enumerate(rows)]
     requests += requests[:2]   # repeated deliveries count once
     _check_against_serial(spark, requests, accounts)
+
+
+def test_status_summary_and_balance_overwrites(spark, sf0001):
+    raw = pd.read_parquet(f"{sf0001}/money_requests.parquet")
+    acc = pd.read_parquet(f"{sf0001}/accounts.parquet")
+    requests = list(zip(raw.seq.tolist(), raw.user_id.tolist(), raw.kind.tolist(), raw.amount.tolist(),
+                        raw.to_account.tolist()))
+    accounts = [(u, n, str(b)) for u, n, b in zip(acc.user_id.tolist(), acc.account_number.tolist(),
+                                                   acc.balance.tolist())]
+    statuses, _, _ = serial_ledger.settle(requests, accounts)
+    kinds = {}
+    for seq, _, kind, _, _ in requests:
+        k = serial_ledger._trim(kind)
+        kinds[seq] = k.lower() if k is not None else None
+    expected = {}
+    for seq, status in statuses.items():
+        expected[(kinds[seq], status)] = expected.get((kinds[seq], status), 0) + 1
+    settled = ledger.settle_requests(read_table(spark, sf0001, "money_requests"), read_table(spark, sf0001, "accounts"))
+    got = {(r.kind, r.status): r.requests for r in ledger.status_summary(settled).collect()}
+    assert got == expected
+    updates = spark.createDataFrame([(1, 1, Decimal("5.00")), (2, 1, Decimal("7.00")), (1, 999999, Decimal("1.00"))],
+                                    "seq bigint, user_id bigint, balance decimal(18,2)")
+    accts = read_table(spark, sf0001, "accounts")
+    after = {r.user_id: r.balance for r in ledger.set_balances(accts, updates).collect()}
+    before = {r.user_id: r.balance for r in accts.collect()}
+    assert after[1] == Decimal("7.00") and 999999 not in after
+    assert {u: b for u, b in after.items() if u != 1} == {u: b for u, b in before.items() if u != 1}
