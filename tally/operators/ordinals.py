@@ -68,15 +68,19 @@ def _ranged(df: DataFrame, order: Sequence[Column], num_partitions: int | None)
             .drop(_ROWID))
 
 
-def _offsets(ranged: DataFrame) -> DataFrame:
-    """Rows before each partition: one row per partition, so the table is bounded by
-    the partition count and always safe to broadcast."""
-    counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n")).collect()
-    running, rows = 0, []
+def _offsets(ranged: DataFrame, flag: str | None = None) -> DataFrame:
+    """Rows (and flagged rows) before each partition: one row per partition, so the
+    table is bounded by the partition count and always safe to broadcast."""
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    if flag:
+        aggs.append(F.count(F.when(F.col(flag), 1)).alias("_f"))
+    counts = ranged.groupBy(_PART).agg(*aggs).collect()
+    rows, before, flagged = [], 0, 0
     for row in sorted(counts, key=lambda r: r[_PART]):
-        rows.append((row[_PART], running))
-        running += row["_n"]
-    schema = f"{_PART} bigint, {_OFFSET} bigint"
+        rows.append((row[_PART], before, flagged))
+        before += row["_n"]
+        flagged += row["_f"] if flag else 0
+    schema = f"{_PART} bigint, {_OFFSET} bigint, _tally_flag_offset bigint"
     return F.broadcast(ranged.sparkSession.createDataFrame(rows, schema))
 
 
@@ -94,23 +98,43 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
 
 
 def with_position_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                         name: str = "position", num_partitions: int | None = None) -> DataFrame:
+                         name: str = "position", num_partitions: int | None = None,
+                         count_flag: str | None = None, count_name: str | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, 3... within each ``keys`` group in ``order``.
 
     Equivalent to ``row_number() OVER (PARTITION BY keys ORDER BY order)`` without
     sending a whole group to one task: rows are numbered globally in (keys, order),
     and each key's first number is found per (partition, key) piece, so a key that
     spans many partitions is handled by many tasks.
+
+    With ``count_flag`` (a boolean column), also adds ``count_name`` = the number of
+    flagged rows of the key up to and including this row, from the same sorted pass.
     """
     ranged = _ranged(df, [F.col(k) for k in keys] + list(order), num_partitions)
-    numbered = (ranged.join(_offsets(ranged), _PART)
+    numbered = (ranged.join(_offsets(ranged, count_flag), _PART)
                 .withColumn("_tally_global", F.col(_OFFSET) + F.col(_LOCAL)))
-    pieces = numbered.groupBy(_PART, *keys).agg(F.min("_tally_global").alias("_tally_piece_first"))
-    key_first = pieces.groupBy(*keys).agg(F.min("_tally_piece_first").alias(_KEY_FIRST))
-    piece_first = pieces.join(key_first, list(keys), "inner").select(_PART, *keys, _KEY_FIRST)
-    return (numbered.join(broadcast_if_small(piece_first), [_PART, *keys], "inner")
-            .withColumn(name, F.col("_tally_global") - F.col(_KEY_FIRST) + 1)
-            .drop(_PART, _LOCAL, _OFFSET, "_tally_global", _KEY_FIRST))
+    piece_aggs = [F.min("_tally_global").alias("_tally_piece_first")]
+    if count_flag:
+        # Flagged rows before each row of a partition; the window never spans more
+        # than one range partition, whose size the range split keeps balanced.
+        local_order = Window.partitionBy(_PART).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, 0)
+        flagged = F.when(F.col(count_flag), 1).otherwise(0)
+        numbered = numbered.withColumn(
+            "_tally_flags", F.col("_tally_flag_offset") + F.sum(flagged).over(local_order))
+        piece_aggs.append(F.min_by(F.col("_tally_flags") - flagged, "_tally_global").alias("_tally_piece_flags"))
+    pieces = numbered.groupBy(_PART, *keys).agg(*piece_aggs)
+    key_aggs = [F.min("_tally_piece_first").alias(_KEY_FIRST)]
+    if count_flag:
+        key_aggs.append(F.min_by("_tally_piece_flags", "_tally_piece_first").alias("_tally_key_flags"))
+    key_first = pieces.groupBy(*keys).agg(*key_aggs)
+    piece_first = pieces.join(key_first, list(keys), "inner").select(
+        _PART, *keys, _KEY_FIRST, *(["_tally_key_flags"] if count_flag else []))
+    out = (numbered.join(broadcast_if_small(piece_first), [_PART, *keys], "inner")
+           .withColumn(name, F.col("_tally_global") - F.col(_KEY_FIRST) + 1))
+    if count_flag:
+        out = out.withColumn(count_name or "flagged", F.col("_tally_flags") - F.col("_tally_key_flags"))
+    return out.drop(_PART, _LOCAL, _OFFSET, "_tally_flag_offset", "_tally_global", _KEY_FIRST,
+                    "_tally_flags", "_tally_key_flags")
 
 
 def first_rows(df: DataFrame, order: Sequence[Column], k: int, name: str = "position") -> DataFrame:

@@ -36,3 +36,14 @@ def test_first_rows(spark):
     top = first_rows(df, [F.col("score").desc(), F.col("id").asc()], 5).orderBy("position").collect()
     assert [r.position for r in top] == [1, 2, 3, 4, 5]
     assert all(r.score == 20 for r in top)
+
+
+def test_running_flag_count_within_hot_key(spark):
+    df = _data(spark).withColumn("flag", F.col("score") % 3 == 0)
+    order = [F.col("score").desc(), F.col("id").asc()]
+    got = {r.id: (r.position, r.flags) for r in
+           with_position_within(df, ["key"], order, num_partitions=9, count_flag="flag", count_name="flags").collect()}
+    w = Window.partitionBy("key").orderBy(*order)
+    running = F.sum(F.when(F.col("flag"), 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    want = {r.id: (r.p, r.c) for r in df.select("id", F.row_number().over(w).alias("p"), running.alias("c")).collect()}
+    assert got == want
