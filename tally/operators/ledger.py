@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.money import MONEY, parse_account_number, parse_request_amount
 from tally.functions.text import jvm_trim
-from tally.operators.ordinals import broadcast_if_small, dedupe_by, latest_per_key
+from tally.operators.ordinals import BROADCAST_ROW_LIMIT, dedupe_by, latest_per_key
 
 KINDS = ("deposit", "withdraw", "transfer")
 
@@ -165,7 +165,13 @@ def settle_requests(raw: DataFrame, accounts: DataFrame, max_rounds: int = MAX_R
     """
     judged = judge_static(clean_requests(raw), accounts).checkpoint(eager=True)
     pending = judged.where(F.col("status").isNull())
-    base_events = _opening_events(accounts).unionByName(_request_events(pending)).checkpoint(eager=True)
+    # Only accounts that request or receive something are folded; every other
+    # balance is carried over unchanged, so a small batch stays small.
+    touched = (pending.select("user_id")
+               .unionByName(pending.where(F.col("receiver_id").isNotNull()).select(F.col("receiver_id").alias("user_id")))
+               .distinct())
+    opening = _opening_events(accounts.join(touched, "user_id", "left_semi"))
+    base_events = opening.unionByName(_request_events(pending)).checkpoint(eager=True)
     assumed = base_events.where(F.col("peer").isNotNull()).select("seq", "peer", "cents")
     folded = fold_events(base_events.unionByName(_credit_events(assumed))).checkpoint(eager=True)
     rounds = 1
@@ -176,13 +182,14 @@ def settle_requests(raw: DataFrame, accounts: DataFrame, max_rounds: int = MAX_R
                    .where(F.col("_before").isNull() | F.col("_after").isNull())
                    .select(F.coalesce("_before", "_after").alias("user_id"))
                    .distinct().checkpoint(eager=True))
-        if flipped.isEmpty():
+        changed = flipped.count()
+        if changed == 0:
             break
         if rounds >= max_rounds:
             raise RuntimeError(f"transfer settlement did not converge in {max_rounds} rounds")
         rounds += 1
         assumed = accepted
-        dirty = broadcast_if_small(flipped)
+        dirty = F.broadcast(flipped) if changed <= BROADCAST_ROW_LIMIT else flipped
         events = base_events.join(dirty, "user_id", "left_semi").unionByName(
             _credit_events(accepted).join(dirty, "user_id", "left_semi"))
         folded = (folded.join(dirty, "user_id", "left_anti")
@@ -194,8 +201,9 @@ def settle_requests(raw: DataFrame, accounts: DataFrame, max_rounds: int = MAX_R
     statuses = (judged.join(verdicts, "seq", "left")
                 .withColumn("status", F.coalesce("status", "_fold", F.lit("ok"))).drop("_fold", "problem"))
     closing = folded.where(F.col("seq").isNull()).select(
-        "user_id", (F.col("balance_cents").cast("decimal(20,0)") / 100).cast(MONEY).alias("balance"))
-    balances = accounts.select("user_id", "account_number").join(closing, "user_id", "left")
+        "user_id", (F.col("balance_cents").cast("decimal(20,0)") / 100).cast(MONEY).alias("_closing"))
+    balances = accounts.join(closing, "user_id", "left").select(
+        "user_id", "account_number", F.coalesce("_closing", "balance").alias("balance"))
     return Settlement(statuses, balances, rounds)
 
 

@@ -56,11 +56,16 @@ def holder_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_command_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
-    """Apply opens and closes; stores the new holders and accounts (and publishes them
-    to a relational database when ``jdbc_url`` is given). The journal is not touched,
-    so closed accounts keep their history."""
+    """Apply opens and closes; stores the new holders and accounts and publishes them
+    to the bank's relational database when one is given (``jdbc_url``) or configured
+    (``spark.tally.jdbc.url``). The journal is not touched, so closed accounts keep
+    their history."""
     from tally.sources import jdbc
 
+    if jdbc_url is None:
+        jdbc_url, configured = jdbc.configured_database(spark)
+        jdbc_properties = jdbc_properties or configured
+
     statuses, holders, accts = accounts.open_close_batch(
         _table(spark, data_dir, "account_commands"), _table(spark, data_dir, "holders"),
         _table(spark, data_dir, "accounts"))
@@ -90,10 +95,13 @@ def _settle(spark: SparkSession, data_dir: str) -> ledger.Settlement:
     return ledger.settle_requests(_table(spark, data_dir, "money_requests"), _table(spark, data_dir, "accounts"))
 
 
-def settle_and_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
+def settle_and_store(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     journal_table: str | None = None) -> dict[str, DataFrame]:
     """Settle all requests and store statuses, quarantine, closing balances and journal.
 
-    A rerun writes a new folder from the same inputs, so nothing is posted twice.
+    A rerun into the same ``out_dir`` overwrites its own outputs, so nothing is posted
+    twice. With ``journal_table`` (a catalog table) the journal rows are also appended
+    there.
     """
     settlement = _settle(spark, data_dir)
     folder = store.output_folder(spark, "settle_money_requests", out_dir)
@@ -102,6 +110,10 @@ def settle_and_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     balances = store.save(ledger.set_balances(_table(spark, data_dir, "accounts"),
                                               settlement.balances.withColumn("seq", F.lit(0))), folder, "accounts")
     entries = store.save(ledger.journal_entries(settlement), folder, "journal")
+    if journal_table:
+        from tally.sources import catalog
+
+        catalog.append_rows(entries, journal_table)
     return {"statuses": statuses, "accounts": balances, "journal": entries}
 
 

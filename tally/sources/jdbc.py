@@ -9,6 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Session settings naming the bank's relational database, for jobs that publish to it.
+URL_SETTING = "spark.tally.jdbc.url"
+PROPERTY_SETTINGS = {"driver": "spark.tally.jdbc.driver", "user": "spark.tally.jdbc.user",
+                     "password": "spark.tally.jdbc.password"}
+
+
+def configured_database(spark: SparkSession) -> tuple[str | None, dict[str, str]]:
+    """(url, properties) from the session's settings; url is None when not configured."""
+    url = spark.conf.get(URL_SETTING, None)
+    props = {}
+    for key, setting in PROPERTY_SETTINGS.items():
+        value = spark.conf.get(setting, None)
+        if value:
+            props[key] = value
+    return url, props
+
+
 def key_range(spark: SparkSession, url: str, table: str, column: str,
               properties: dict[str, str]) -> tuple[int | None, int | None]:
     """Smallest and largest value of ``column``; the aggregate is pushed to the database,
