@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.text import digest, jvm_trim, norm_name
-from tally.operators.ordinals import with_global_position
+from tally.operators.ordinals import assign_ids
 
 USER_COLUMNS = ["user_id", "username", "password_hash", "admin", "deleted"]
 
@@ -79,9 +79,7 @@ def register_users(users: DataFrame, commands: DataFrame) -> tuple[DataFrame, Da
               .when(F.col("_taken"), F.lit("name_taken")))
     judged = _first_wins(judged.withColumn("_status", status), "name")
     judged = judged.withColumn("_status", F.coalesce("_status", F.lit("ok")))
-    base = users.select(F.coalesce(F.max("user_id"), F.lit(0))).scalar()
-    ok = with_global_position(judged.where(F.col("_status") == "ok"), [F.col("seq").asc()], name="_n")
-    ok = ok.withColumn("user_id", F.col("_n") + base)
+    ok = assign_ids(judged.where(F.col("_status") == "ok"), users.select("user_id"), [F.col("seq").asc()], "user_id")
     refused = judged.where(F.col("_status") != "ok").withColumn("user_id", F.lit(None).cast("bigint"))
     cols = ["seq", F.col("name").alias("username"), F.col("_status").alias("status"), "user_id"]
     statuses = ok.select(*cols).unionByName(refused.select(*cols))

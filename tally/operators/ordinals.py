@@ -137,6 +137,17 @@ def with_position_within(df: DataFrame, keys: Sequence[str], order: Sequence[Col
                     "_tally_flags", "_tally_key_flags")
 
 
+def assign_ids(new_rows: DataFrame, existing_ids: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Give ``new_rows`` consecutive ids after the largest id in ``existing_ids``.
+
+    ``existing_ids`` is a one-column DataFrame of ids in use (empty means start at 1);
+    new ids follow ``order``, which must be a total order.
+    """
+    base = existing_ids.select(F.coalesce(F.max(existing_ids.columns[0]), F.lit(0))).scalar()
+    numbered = with_global_position(new_rows, order, name="_tally_n")
+    return numbered.withColumn(name, F.col("_tally_n") + base).drop("_tally_n")
+
+
 def first_rows(df: DataFrame, order: Sequence[Column], k: int, name: str = "position") -> DataFrame:
     """The first ``k`` rows in ``order`` with ``name`` = 1..k (a top-k, planned as
     TakeOrderedAndProject, so each task keeps only its own best ``k``)."""

@@ -2,11 +2,12 @@
 
 import io
 import os
+import re
 from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
-from tally.operators import ledger, relevancy, words
+from tally.operators import ledger, logins, relevancy, words
 from tally.plans import news
 from tally.sources import catalog
 from tally.sources.tables import read_table
@@ -60,3 +61,23 @@ def test_term_list_is_broadcast(spark, sf0001):
     plan = _plan(relevancy.term_relevancy(read_table(spark, sf0001, "articles"),
                                           read_table(spark, sf0001, "search_terms")))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def _window_partitions(plan: str) -> list[str]:
+    return re.findall(r"\(\d+\) Window\nInput \[\d+\]: \[.*?\]\nArguments: \[.*?\], \[(.*?)\], \[", plan)
+
+
+def test_no_window_without_partition_over_whole_tables(spark, sf0001):
+    saved = read_table(spark, sf0001, "saved_words")
+    frames = [words.trend_words(saved), words.user_word_lists(saved),
+              logins.login_lockouts(read_table(spark, sf0001, "login_attempts"), read_table(spark, sf0001, "users"),
+                                    read_table(spark, sf0001, "holders"))]
+    found = 0
+    for df in frames:
+        specs = _window_partitions(_plan(df))
+        found += len(specs)
+        assert all(spec.strip() for spec in specs), specs
+    assert found > 0
+    # The only unpartitioned window numbers a top-k page after the limit.
+    page = _plan(words.top_words_page(saved))
+    assert "TakeOrderedAndProject" in page
