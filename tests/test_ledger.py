@@ -168,3 +168,49 @@ def test_status_summary_and_balance_overwrites(spark, sf0001):
     before = {r.user_id: r.balance for r in accts.collect()}
     assert after[1] == Decimal("7.00") and 999999 not in after
     assert {u: b for u, b in after.items() if u != 1} == {u: b for u, b in before.items() if u != 1}
+
+
+def test_statements_totals_and_export_against_serial_journal(spark, sf0001):
+    from tally.functions.money import parse_currency_text
+    from tally.operators import journal as journals
+
+    raw = pd.read_parquet(f"{sf0001}/money_requests.parquet")
+    acc = pd.read_parquet(f"{sf0001}/accounts.parquet")
+    requests = list(zip(raw.seq.tolist(), raw.user_id.tolist(), raw.kind.tolist(), raw.amount.tolist(),
+                        raw.to_account.tolist()))
+    accounts = [(u, n, str(b)) for u, n, b in zip(acc.user_id.tolist(), acc.account_number.tolist(),
+                                                   acc.balance.tolist())]
+    _, closing, expected_journal = serial_ledger.settle(requests, accounts)
+    ts = dict(zip(raw.seq.tolist(), raw.ts.tolist()))
+    settled = ledger.settle_requests(read_table(spark, sf0001, "money_requests"), read_table(spark, sf0001, "accounts"))
+    entries = ledger.journal_entries(settled)
+
+    per_user = {}
+    for seq, leg, user, kind, amount in sorted(expected_journal):
+        signed = amount if kind in ("deposit", "transfer(received)") else -amount
+        per_user.setdefault(user, []).append((seq, leg, kind, signed))
+    expected_statement = {(user, i + 1, seq, leg, kind, signed)
+                          for user, rows in per_user.items() for i, (seq, leg, kind, signed) in enumerate(rows)}
+    got_statement = {(r.user_id, r.number, r.seq, r.leg, r.transaction_type, r.signed_amount)
+                     for r in journals.settled_statements(entries).collect()}
+    assert got_statement == expected_statement
+    opening = {u: Decimal(b) for u, _, b in accounts}
+    for user, rows in per_user.items():
+        assert opening[user] + sum(r[3] for r in rows) == closing[user]
+
+    months = {}
+    for seq, _, _, kind, amount in expected_journal:
+        month = pd.Timestamp(ts[seq]).to_period("M").start_time.date()
+        n, total = months.get((month, kind), (0, Decimal(0)))
+        months[(month, kind)] = (n + 1, total + amount)
+    got_months = {(r.month, r.transaction_type): (r.entries, r.amount)
+                  for r in ledger.monthly_totals(entries).collect()}
+    assert got_months == months
+    for (month, kind), (n, total) in got_months.items():
+        if kind == "transfer(sent)":
+            assert got_months[(month, "transfer(received)")] == (n, total)
+
+    exported = journals.export_journal_text(entries)
+    back = exported.join(entries.select("seq", "leg", "amount"), ["seq", "leg"]).select(
+        "amount", parse_currency_text("amount_text").alias("parsed"))
+    assert back.where("amount <> parsed OR parsed IS NULL").count() == 0

@@ -56,3 +56,13 @@ def test_phrase_matching(spark):
     yearly = {(r.term, r.year): r.article_count for r in relevancy.yearly_relevancy(articles, terms).collect()}
     assert yearly[("red", 2024)] == 2 and ("red", 2023) not in yearly
     assert sum(v for (t, _), v in monthly.items() if t == "red") == sum(v for (t, _), v in yearly.items() if t == "red")
+
+
+def test_approx_frequency_within_ten_percent_on_whole_tables(spark, sf001, odd_dir):
+    from tally.sources.tables import read_table
+
+    for folder in (sf001, odd_dir):
+        saved = read_table(spark, folder, "saved_words")
+        exact = {r.word: r.users for r in words.query_frequency(saved).collect()}
+        for r in words.approx_query_frequency(saved).collect():
+            assert abs(r.users_estimate - exact[r.word]) <= 0.1 * exact[r.word]
