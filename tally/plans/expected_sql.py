@@ -9,12 +9,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have a reference statement."""
+def expected_sql_names() -> list[str]:
+    """Names of the jobs that have an expected-result statement."""
     folder = resources.files("tally.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The reference statement for job ``name``."""
+def expected_sql(name: str) -> str:
+    """The expected-result statement for job ``name``."""
     return resources.files("tally.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")

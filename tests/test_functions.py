@@ -36,7 +36,7 @@ def test_currency_text_round_trip(spark):
 
 
 def test_trim_and_names(spark):
-    # Padding includes a tab and a newline, which Spark's own trim keeps.
+    # Padding includes a tab and a newline, which Spark's own trim keeps; "pw" is a made-up secret.
     values = ["\t Ann \n", "BOB", None, "   "]
     assert _one(spark, values, jvm_trim) == ["Ann", "BOB", None, ""]
     assert _one(spark, values, norm_name) == ["ann", "bob", None, ""]
