@@ -98,23 +98,24 @@ def saved_words_views(spark: SparkSession, data_dir: str) -> DataFrame:
     named = active.groupBy(jvm_trim("username").alias("_name")).agg(F.max("user_id").alias("_named_id"))
     asks = (commands.select("seq", "actor_id", norm_name("username").alias("_name"))
             .join(actors, "actor_id").join(named, "_name", "left"))
-    scope = (F.when(~F.col("_admin"), F.concat(F.lit("u"), F.col("actor_id").cast("string")))
-             .when(F.col("_name").isNull(), F.lit("all"))
-             .otherwise(F.concat(F.lit("u"), F.col("_named_id").cast("string"))))
-    asks = asks.select("seq", scope.alias("scope")).where(F.col("scope").isNotNull())
+    scope_user = F.when(~F.col("_admin"), F.col("actor_id")).otherwise(F.col("_named_id"))
+    everyone = F.col("_admin") & F.col("_name").isNull()
+    asks = asks.select("seq", scope_user.alias("scope_user"), everyone.alias("everyone"))
 
     order = words.listing_order()
+    cols = ["position", "word_id", "user_id", "word", "hit_count"]
     # A rank filter on a window becomes a WindowGroupLimit: every task keeps at most a
     # page per user before the shuffle, so a very active user stays cheap.
     per_user = saved.withColumn("position", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
     per_user = per_user.where(F.col("position") <= words.PAGE_SIZE).select(
-        F.concat(F.lit("u"), F.col("user_id").cast("string")).alias("scope"),
-        "position", "word_id", "user_id", "word", "hit_count")
-    everything = first_rows(saved, order, words.PAGE_SIZE).select(
-        F.lit("all").alias("scope"), "position", "word_id", "user_id", "word", "hit_count")
-    pages = per_user.unionByName(everything)
-    return asks.join(pages, "scope").select(
-        "seq", F.col("position").cast("int").alias("position"), "word_id", "user_id", "word", "hit_count")
+        F.col("user_id").alias("scope_user"), *cols)
+    # The all-rows page has at most PAGE_SIZE rows, so it is always broadcast: however
+    # many commands ask for everything, none of them is shuffled to one task.
+    everything = F.broadcast(first_rows(saved, order, words.PAGE_SIZE).select(F.lit(True).alias("everyone"), *cols))
+    by_user = asks.where(~F.col("everyone") & F.col("scope_user").isNotNull()).join(per_user, "scope_user")
+    all_rows = asks.where(F.col("everyone")).join(everything, "everyone")
+    out_cols = ["seq", F.col("position").cast("int").alias("position"), "word_id", "user_id", "word", "hit_count"]
+    return by_user.select(*out_cols).unionByName(all_rows.select(*out_cols))
 
 
 # ---- relevancy ----
