@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,41 +66,95 @@ def _cents(col):
     return (F.col(col) * 100).cast("bigint")
 
 
+# Events are folded in windows of this many rows. A cumulative sum assumes every debit
+# in the window passes; if none would go below zero the window is done in one vector
+# step, otherwise the window is finished from its first short debit with a plain loop.
+# Either way the cost is linear, for accounts that are rarely refused and for accounts
+# that are refused all the time.
+FOLD_WINDOW = 1024
+# Above this magnitude a window's int64 running sum could overflow; such windows are
+# folded with Python integers.
+_SAFE_CENTS = (1 << 62) // FOLD_WINDOW
+
+
+def _fold_exact(ops, amounts, accepted, start: int, end: int, balance: int) -> int:
+    for k, (op, amount) in enumerate(zip(ops[start:end].tolist(), amounts[start:end].tolist())):
+        if op == OPEN:
+            balance = amount
+        elif op == CREDIT:
+            balance += amount
+        elif balance - amount >= 0:
+            balance -= amount
+        else:
+            accepted[start + k] = False
+    return balance
+
+
+def _fold_run(ops, amounts, accepted, start: int, end: int, balance: int) -> int:
+    """Fold one account's events ops[start:end] from ``balance``; marks refused debits."""
+    i = start
+    while i < end:
+        if ops[i] == OPEN:
+            balance = int(amounts[i])
+            i += 1
+            continue
+        stop = min(end, i + FOLD_WINDOW)
+        o, a = ops[i:stop], amounts[i:stop]
+        if abs(balance) >= _SAFE_CENTS or np.abs(a).max() >= _SAFE_CENTS:
+            balance = _fold_exact(ops, amounts, accepted, i, stop, balance)
+        else:
+            running = balance + np.cumsum(np.where(o == CREDIT, a, -a))
+            short = np.flatnonzero((o == GUARDED_DEBIT) & (running < 0))
+            if short.size == 0:
+                balance = int(running[-1])
+            else:
+                j = int(short[0])
+                balance = _fold_exact(ops, amounts, accepted, i + j, stop, int(running[j] + a[j]))
+        i = stop
+    return balance
+
+
 def _fold_accounts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold events sorted by (user_id, seq, leg); state is carried across Arrow batches,
-    so an account of any size streams through without being held in memory."""
+    """Fold events sorted by (user_id, seq, leg); an account's balance is carried across
+    Arrow batches, so an account of any size streams through in bounded memory."""
     current, balance = None, 0
     for pdf in batches:
-        out_user, out_seq, out_ok, out_bal, out_peer, out_cents = [], [], [], [], [], []
-        peers = pdf["peer"].astype(object).where(pdf["peer"].notna(), None).tolist()
-        for user, seq, op, amount, peer in zip(pdf["user_id"].tolist(), pdf["seq"].tolist(), pdf["op"].tolist(),
-                                               pdf["cents"].tolist(), peers):
+        users = pdf["user_id"].to_numpy(dtype=np.int64)
+        ops = pdf["op"].to_numpy(dtype=np.int64)
+        amounts = pdf["cents"].to_numpy(dtype=np.int64)
+        accepted = np.ones(len(pdf), dtype=bool)
+        closed_users, closed_balances = [], []
+        starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
+        for start, end in zip(starts.tolist(), np.r_[starts[1:], len(users)].tolist()):
+            user = int(users[start])
             if user != current:
                 if current is not None:
-                    out_user.append(current); out_seq.append(None); out_ok.append(None)
-                    out_bal.append(balance); out_peer.append(None); out_cents.append(None)
+                    closed_users.append(current)
+                    closed_balances.append(balance)
                 current, balance = user, 0
-            if op == OPEN:
-                balance = amount
-            elif op == CREDIT:
-                balance += amount
-            else:
-                accepted = balance - amount >= 0
-                if accepted:
-                    balance -= amount
-                out_user.append(user); out_seq.append(seq); out_ok.append(accepted)
-                out_bal.append(None); out_peer.append(peer); out_cents.append(amount)
-        if out_user:
-            yield _fold_frame(out_user, out_seq, out_ok, out_bal, out_peer, out_cents)
+            balance = _fold_run(ops, amounts, accepted, start, end, balance)
+        debit = ops == GUARDED_DEBIT
+        decisions = pd.DataFrame({
+            "user_id": pd.array(users[debit], dtype="Int64"),
+            "seq": pd.array(pdf["seq"].to_numpy(dtype=np.int64)[debit], dtype="Int64"),
+            "accepted": pd.array(accepted[debit], dtype="boolean"),
+            "balance_cents": pd.array([None] * int(debit.sum()), dtype="Int64"),
+            "peer": pd.array(pdf["peer"][debit].to_numpy(), dtype="Int64"),
+            "cents": pd.array(amounts[debit], dtype="Int64")})
+        if len(decisions):
+            yield decisions
+        if closed_users:
+            yield _balance_rows(closed_users, closed_balances)
     if current is not None:
-        yield _fold_frame([current], [None], [None], [balance], [None], [None])
+        yield _balance_rows([current], [balance])
 
 
-def _fold_frame(users, seqs, oks, balances, peers, cents) -> pd.DataFrame:
-    return pd.DataFrame({"user_id": pd.array(users, dtype="Int64"), "seq": pd.array(seqs, dtype="Int64"),
-                         "accepted": pd.array(oks, dtype="boolean"),
+def _balance_rows(users, balances) -> pd.DataFrame:
+    n = len(users)
+    return pd.DataFrame({"user_id": pd.array(users, dtype="Int64"), "seq": pd.array([None] * n, dtype="Int64"),
+                         "accepted": pd.array([None] * n, dtype="boolean"),
                          "balance_cents": pd.array(balances, dtype="Int64"),
-                         "peer": pd.array(peers, dtype="Int64"), "cents": pd.array(cents, dtype="Int64")})
+                         "peer": pd.array([None] * n, dtype="Int64"), "cents": pd.array([None] * n, dtype="Int64")})
 
 
 def fold_events(events: DataFrame) -> DataFrame:

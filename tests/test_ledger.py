@@ -214,3 +214,28 @@ def test_statements_totals_and_export_against_serial_journal(spark, sf0001):
     back = exported.join(entries.select("seq", "leg", "amount"), ["seq", "leg"]).select(
         "amount", parse_currency_text("amount_text").alias("parsed"))
     assert back.where("amount <> parsed OR parsed IS NULL").count() == 0
+
+
+def test_fold_windows_match_a_plain_loop():
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    for credit_share in (0.1, 0.5, 0.9):
+        n = 5000
+        ops = np.where(rng.random(n) < credit_share, ledger.CREDIT, ledger.GUARDED_DEBIT).astype(np.int64)
+        ops[0] = ledger.OPEN
+        amounts = rng.integers(1, 5000, n).astype(np.int64)
+        amounts[100] = 1 << 61   # too large for a windowed int64 sum; folded with Python integers
+        accepted = np.ones(n, dtype=bool)
+        balance = ledger._fold_run(ops, amounts, accepted, 0, n, 0)
+        expected_ok, b = [], 0
+        for op, amount in zip(ops.tolist(), amounts.tolist()):
+            if op == ledger.OPEN:
+                b = amount
+            elif op == ledger.CREDIT:
+                b += amount
+            else:
+                expected_ok.append(b - amount >= 0)
+                b = b - amount if b - amount >= 0 else b
+        assert balance == b
+        assert accepted[ops == ledger.GUARDED_DEBIT].tolist() == expected_ok
