@@ -279,6 +279,17 @@ def status_summary(settlement: Settlement) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
 
 
+def account_activity(settlement: Settlement) -> DataFrame:
+    """Per requesting account, calendar month of ts and cleaned kind: accepted and
+    refused requests and accepted amount. Invalid requests and requests from
+    unknown accounts are left out."""
+    decided = settlement.requests.where(F.col("status").isin("ok", "insufficient_funds", "unknown_receiver"))
+    ok = F.col("status") == "ok"
+    return decided.groupBy("user_id", F.trunc("ts", "month").alias("month"), "kind").agg(
+        F.count(F.when(ok, 1)).alias("accepted"), F.count(F.when(~ok, 1)).alias("refused"),
+        F.coalesce(F.sum(F.when(ok, F.col("amount"))), F.lit(0)).cast("decimal(28,2)").alias("accepted_amount"))
+
+
 def settlement_statuses(settlement: Settlement) -> DataFrame:
     """seq, user_id, kind, amount (NULL if invalid), to_account, status."""
     return settlement.requests.select("seq", "user_id", "kind", "amount", "to_account", "status")

@@ -137,6 +137,11 @@ def request_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.status_summary(_settle(spark, data_dir))
 
 
+def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted and refused requests per account, month and kind after settlement."""
+    return ledger.account_activity(_settle(spark, data_dir))
+
+
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening + credits - debits against the settled closing balance, per account."""
     return ledger.reconcile(_settle(spark, data_dir), _table(spark, data_dir, "accounts"))

@@ -143,6 +143,11 @@ def saved_word_relevancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return relevancy.saved_word_relevancy(_words(spark, data_dir), read_table(spark, data_dir, "articles"))
 
 
+def word_hit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved word's latest saved hit count next to its current corpus count."""
+    return relevancy.word_hit_drift(_words(spark, data_dir), read_table(spark, data_dir, "articles"))
+
+
 # ---- stored search replies ----
 
 def search_reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:

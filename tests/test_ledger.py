@@ -239,3 +239,28 @@ def test_fold_windows_match_a_plain_loop():
                 b = b - amount if b - amount >= 0 else b
         assert balance == b
         assert accepted[ops == ledger.GUARDED_DEBIT].tolist() == expected_ok
+
+
+def test_account_activity_against_serial_loop(spark, sf0001):
+    raw = pd.read_parquet(f"{sf0001}/money_requests.parquet").drop_duplicates("seq")
+    acc = pd.read_parquet(f"{sf0001}/accounts.parquet")
+    requests = list(zip(raw.seq.tolist(), raw.user_id.tolist(), raw.kind.tolist(), raw.amount.tolist(),
+                        raw.to_account.tolist()))
+    accounts = [(u, n, str(b)) for u, n, b in zip(acc.user_id.tolist(), acc.account_number.tolist(),
+                                                   acc.balance.tolist())]
+    statuses, _, _ = serial_ledger.settle(requests, accounts)
+    expected = {}
+    for r in raw.itertuples():
+        status = statuses[r.seq]
+        if status not in ("ok", "insufficient_funds", "unknown_receiver"):
+            continue
+        key = (r.user_id, pd.Timestamp(r.ts).to_period("M").start_time.date(), serial_ledger._trim(r.kind).lower())
+        ok, refused, amount = expected.get(key, (0, 0, Decimal(0)))
+        if status == "ok":
+            expected[key] = (ok + 1, refused, amount + serial_ledger.amount(r.amount))
+        else:
+            expected[key] = (ok, refused + 1, amount)
+    settled = ledger.settle_requests(read_table(spark, sf0001, "money_requests"), read_table(spark, sf0001, "accounts"))
+    got = {(r.user_id, r.month, r.kind): (r.accepted, r.refused, r.accepted_amount)
+           for r in ledger.account_activity(settled).collect()}
+    assert got == expected
