@@ -72,6 +72,9 @@ def _cents(col):
 # Either way the cost is linear, for accounts that are rarely refused and for accounts
 # that are refused all the time.
 FOLD_WINDOW = 1024
+# Shorter runs (most accounts have only a few requests) are cheaper as a plain loop
+# than as array operations.
+VECTOR_MIN = 64
 # Above this magnitude a window's int64 running sum could overflow; such windows are
 # folded with Python integers.
 _SAFE_CENTS = (1 << 62) // FOLD_WINDOW
@@ -100,7 +103,7 @@ def _fold_run(ops, amounts, accepted, start: int, end: int, balance: int) -> int
             continue
         stop = min(end, i + FOLD_WINDOW)
         o, a = ops[i:stop], amounts[i:stop]
-        if abs(balance) >= _SAFE_CENTS or np.abs(a).max() >= _SAFE_CENTS:
+        if stop - i < VECTOR_MIN or abs(balance) >= _SAFE_CENTS or np.abs(a).max() >= _SAFE_CENTS:
             balance = _fold_exact(ops, amounts, accepted, i, stop, balance)
         else:
             running = balance + np.cumsum(np.where(o == CREDIT, a, -a))
