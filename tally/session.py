@@ -25,10 +25,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "tally",
+def build_session(master: str | None = "local[*]", app_name: str = "tally",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with tally's defaults; cluster deployments pass their own master and conf."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with tally's defaults.
+
+    ``master=None`` leaves the master to the launcher (spark-submit on a cluster).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

@@ -81,3 +81,12 @@ def test_no_window_without_partition_over_whole_tables(spark, sf0001):
     # The only unpartitioned window numbers a top-k page after the limit.
     page = _plan(words.top_words_page(saved))
     assert "TakeOrderedAndProject" in page
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch):
+    from tally.__main__ import find_job, main
+
+    assert find_job("term_relevancy") is not None
+    out = os.path.join(scratch, "cli")
+    assert main(["top_words_page", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 20
