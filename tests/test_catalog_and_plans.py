@@ -88,5 +88,5 @@ def test_command_line_runs_a_job(spark, sf0001, scratch):
 
     assert find_job("term_relevancy") is not None
     out = os.path.join(scratch, "cli")
-    assert main(["top_words_page", sf0001, "--out", out]) == 0
+    assert main(["top_words_page", sf0001, "--out", out, "--shuffle-partitions", "8"]) == 0
     assert spark.read.parquet(out).count() == 20
