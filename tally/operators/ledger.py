@@ -7,13 +7,13 @@ Transfers tie accounts together, because an accepted transfer funds the receiver
 later requests. :func:`settle_requests` therefore iterates:
 
 1. assume every valid transfer is accepted;
-2. fold every account over its own requests plus the credits of the transfers
-   currently assumed accepted, in (seq, leg) order;
+2. fold every account the requests touch over its own requests plus the credits of
+   the transfers currently assumed accepted, in (seq, leg) order;
 3. take the transfers the folds accepted as the next assumption, until the set is
    unchanged; only the receivers of transfers that flipped need a new fold.
 
 A decision depends only on earlier decisions, so each round fixes at least the
-earliest wrong one; the fixed point is the serial result. Each round's assumption
+earliest wrong one; the fixed point is the serial result. Each round's fold output
 is checkpointed to cut lineage.
 """
 
