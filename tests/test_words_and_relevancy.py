@@ -66,3 +66,22 @@ def test_approx_frequency_within_ten_percent_on_whole_tables(spark, sf001, odd_d
         exact = {r.word: r.users for r in words.query_frequency(saved).collect()}
         for r in words.approx_query_frequency(saved).collect():
             assert abs(r.users_estimate - exact[r.word]) <= 0.1 * exact[r.word]
+
+
+def test_long_phrases_are_verified_in_full(spark):
+    text = "the quick brown fox jumps over the lazy dog"
+    articles = spark.createDataFrame(
+        [(1, text, dt.date(2024, 1, 1)), (2, "the quick brown fox sleeps", dt.date(2024, 1, 2)),
+         (3, "The Quick, brown fox jumps over the lazy dog!", dt.date(2024, 2, 1)), (4, "dog", None)],
+        "doc_id bigint, text string, published date")
+    terms = spark.createDataFrame([("the quick brown fox jumps over",), ("quick brown fox",),
+                                   ("the quick brown fox",), ("brown fox jumps over the lazy dog",),
+                                   ("the quick brown fox sleeps",), ("fox jumps over the lazy cat",)], "term string")
+    got = {r.term: r.article_count for r in relevancy.term_relevancy(articles, terms).collect()}
+    assert got == {"the quick brown fox jumps over": 2, "quick brown fox": 3, "the quick brown fox": 3,
+                   "brown fox jumps over the lazy dog": 2, "the quick brown fox sleeps": 1,
+                   "fox jumps over the lazy cat": 0}
+    monthly = {(r.term, r.month.isoformat()): r.article_count
+               for r in relevancy.monthly_relevancy(articles, terms).collect()}
+    assert monthly[("the quick brown fox jumps over", "2024-01-01")] == 1
+    assert ("fox jumps over the lazy cat", "2024-01-01") not in monthly
