@@ -13,6 +13,7 @@ MONEY_LIMIT = 10 ** 16
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_ZERO_NUMBER = r"^[+-]?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)?$"
 # Stored journal amounts after the '$' and the thousands commas are dropped.
 _PLAIN_CENTS = r"^[0-9]+(\.[0-9]{1,2})?$"
 # Transaction types that add to a balance; every other type subtracts.
@@ -32,7 +33,9 @@ def parse_request_amount(c) -> Column:
     text = jvm_trim(_col(c))
     wide = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("decimal(38,18)"))
     cents = F.bround(F.abs(wide), 2)
-    return F.when(cents < F.lit(MONEY_LIMIT), cents.cast(MONEY))
+    # A zero with any exponent is zero, even where the exponent overflows the cast.
+    zero = text.rlike(_ZERO_NUMBER)
+    return F.when(zero, F.lit(0).cast(MONEY)).when(cents < F.lit(MONEY_LIMIT), cents.cast(MONEY))
 
 
 def parse_account_number(c) -> Column:

@@ -60,3 +60,35 @@ def test_reply_fields(spark):
     assert rows == [("ok", 21, None, True), ("error", None, "rateLimited", False), (None, None, None, False),
                     (None, None, None, False), (None, None, None, False), ("ok", None, None, False),
                     (None, None, None, False)]
+
+
+def test_request_amounts_match_decimal_rounding(spark):
+    from decimal import ROUND_HALF_EVEN
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    def expected(text):
+        value = abs(Decimal(text.strip())).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
+        return value if value < Decimal(10) ** 16 else None
+
+    # At most 17 effective decimals: the parse goes through DECIMAL(38,18), which is
+    # exact up to 18 decimals.
+    numbers = st.builds(
+        lambda sign, whole, frac, exp: f"{sign}{whole}{('.' + frac) if frac is not None else ''}{exp}",
+        st.sampled_from(["", "-", "+", " "]), st.text(alphabet="0123456789", min_size=1, max_size=20),
+        st.one_of(st.none(), st.text(alphabet="0123456789", max_size=15)),
+        st.sampled_from(["", "e2", "E-1", "e+1", "e0", "E-2"]))
+    edge = ["0.015", "0.005", "0.025", "9999999999999999.994", "9999999999999999.995", "0e999", "5e-3", ".005",
+            "25E-3", "1e16", "99999999999999999999"]
+
+    # Few examples with many values each: every example is one Spark job.
+    @settings(max_examples=4, deadline=None)
+    @given(st.lists(numbers, min_size=100, max_size=300))
+    def check(values):
+        values = values + edge
+        got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v string")
+               .select(parse_request_amount("v")).collect()]
+        assert got == [expected(v) for v in values]
+
+    check()
