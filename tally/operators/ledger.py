@@ -181,6 +181,7 @@ class Settlement:
     requests: DataFrame   # seq, ts, user_id, kind, amount, to_account, receiver_id, status
     balances: DataFrame   # user_id, account_number, balance
     rounds: int
+    changed: DataFrame | None = None   # balances of the accounts the requests touched
 
 
 def judge_static(cleaned: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -262,7 +263,8 @@ def settle_requests(raw: DataFrame, accounts: DataFrame, max_rounds: int = MAX_R
         "user_id", (F.col("balance_cents").cast("decimal(20,0)") / 100).cast(MONEY).alias("_closing"))
     balances = accounts.join(closing, "user_id", "left").select(
         "user_id", "account_number", F.coalesce("_closing", "balance").alias("balance"))
-    return Settlement(statuses, balances, rounds)
+    changed = accounts.join(closing, "user_id").select("user_id", "account_number", F.col("_closing").alias("balance"))
+    return Settlement(statuses, balances, rounds, changed)
 
 
 def set_balances(accounts: DataFrame, updates: DataFrame) -> DataFrame:
