@@ -41,8 +41,8 @@ def byte_symbols() -> list[str]:
 class WordBpe:
     """Encoder and decoder for one vocabulary file."""
 
-    #: Distinct white-space-free strings whose tokens are remembered.
-    remembered = 700_000
+    #: Distinct white-space-free strings whose tokens are remembered, and how many of them outlast a full memory.
+    remembered, lasting = 400_000, 100_000
     #: Characters that are encoded together.
     piece = 2_000_000
 
@@ -263,10 +263,10 @@ class WordBpe:
 
     def _learn(self, strings: set[str]) -> None:
         known = self._known
-        new = [x for x in strings if x not in known]
-        if len(known) + len(new) > self.remembered:
-            known.clear()
-            new = list(strings)
+        new = strings.difference(known)
+        if len(known) + len(new) > self.remembered:  # those met first are the most frequent ones
+            known = self._known = dict(itertools.islice(known.items(), self.lasting))
+            new = strings.difference(known)
         words = [*map(self._pretokens, new)]
         ids = self.encode_words(list({w for x in words for w in x})) if new else {}
         for x, parts in zip(new, words):
@@ -294,7 +294,7 @@ class WordBpe:
         held = 0
 
         def flush() -> None:
-            self._learn({x for _, strings in waiting for x in strings})
+            self._learn(set().union(*[strings for _, strings in waiting]))
             for row, strings in waiting:
                 out[row].append(b"".join(map(self._known.__getitem__, strings)))
             waiting.clear()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from tally.llm.textbatch import append_columns
+from tally.llm.textbatch import append_columns, in_small_batches
 from tally.operators.layout import spread
 
 PROFILE = 400
@@ -87,6 +87,7 @@ def _count(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return names, counts[names]
 
 
+@in_small_batches
 def learn_profiles(docs: DataFrame, label: str = "lang", text: str = "text") -> Profiles:
     """Profiles of all languages in ``docs``, counted over every labelled text.
 

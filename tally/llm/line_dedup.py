@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tally.llm.minimal_hash import ShardedIndex, build_shard
-from tally.llm.textbatch import append_columns
+from tally.llm.textbatch import append_columns, in_small_batches
 from tally.operators.layout import spread
 from tally.sources.store import output_folder, save
 
@@ -143,6 +143,7 @@ def _rewrite(docs: DataFrame, lines: FrequentLines, least_length: int, key: str,
     return append_columns(docs, [StructField(text, StringType()), StructField("n_lines", LongType()), StructField("n_dropped", LongType())], compute)
 
 
+@in_small_batches
 def drop_shared_lines(docs: DataFrame, least_length: int = 40, least_docs: int = 5, key: str = "doc_id", text: str = "text",
                       lines_at_once: int = 2_000_000, work_dir: str | None = None) -> DataFrame:
     """``docs`` without the long lines that many documents share.

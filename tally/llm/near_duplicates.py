@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from tally.llm.components import components
-from tally.llm.textbatch import mix, shingle_hashes, word_hashes
+from tally.llm.textbatch import in_small_batches, mix, shingle_hashes, word_hashes
 from tally.operators.layout import spread
 from tally.sources.store import output_folder, save
 
@@ -166,6 +166,7 @@ def _verified(pairs: DataFrame, idf, threshold: float) -> DataFrame:
     return pairs.mapInArrow(run, schema)
 
 
+@in_small_batches
 def classes(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text",
             work_dir: str | None = None) -> DataFrame:
     """Every distinct text and the class it belongs to.
@@ -194,7 +195,7 @@ def classes(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text:
     same = (known["content"] == needed["content"]) & known["id"].eqNullSafe(needed["id"])
     texts = save(known.join(needed, same, "left_semi").dropDuplicates(["content"]).select("content", "text"), folder, "texts")
     side = lambda name: texts.select(F.col("content").alias(name), F.col("text").alias(f"text_{name}"))
-    links = _verified(pairs.join(side("a"), "a").join(side("b"), "b"), idf, threshold)
+    links = save(_verified(pairs.join(side("a"), "a").join(side("b"), "b"), idf, threshold), folder, "links")
 
     roots = components(links, folder).withColumnRenamed("node", "content")
     members = first.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))

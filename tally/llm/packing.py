@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tally.llm import bpe
+from tally.llm.textbatch import in_small_batches
 from tally.operators.layout import spread
 from tally.sources.store import output_folder, save
 
@@ -105,6 +106,7 @@ def plan(histogram: dict[int, int], size: int) -> list[tuple[int, int, int, int,
     return places
 
 
+@in_small_batches
 def pack(pieces: DataFrame, size: int = 2048, work_dir: str | None = None) -> DataFrame:
     """``pieces`` (with a column ``length`` from 1 to ``size``) with ``sequence_id`` and ``offset``.
 

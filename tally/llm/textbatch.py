@@ -7,6 +7,7 @@ A-Z lower-cased. They are handled as 64-bit hashes, computed for a whole batch a
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tally.operators.layout import spread
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _WINDOW = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -51,6 +53,25 @@ def append_columns(docs: DataFrame, fields: list[StructField],
     return spread(docs).mapInArrow(run, schema)
 
 
+def in_small_batches(function: Callable) -> Callable:
+    """Let the Spark jobs that ``function`` starts hand Python few rows at a time.
+
+    Rows with whole texts are large; smaller Arrow batches bound the memory of executors.
+    The session's own setting is put back afterwards.
+    """
+
+    @wraps(function)
+    def run(frame: DataFrame, *args, **named):
+        conf, before = frame.sparkSession.conf, frame.sparkSession.conf.get(_BATCH_ROWS)
+        conf.set(_BATCH_ROWS, "1000")
+        try:
+            return function(frame, *args, **named)
+        finally:
+            conf.set(_BATCH_ROWS, before)
+
+    return run
+
+
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts of a column as one array of UTF-8 bytes, and where each text begins and ends.
 
