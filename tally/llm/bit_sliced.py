@@ -46,7 +46,7 @@ class SlicedBlock:
         waiting: dict[int, list[np.ndarray]] = {}
         for digit in range(int(weights.max(initial=0)).bit_length()):
             which = np.flatnonzero(weights >> digit & 1)
-            for own in range(self.digits):
+            for own in range(self.digits if len(which) else 0):
                 waiting.setdefault(digit + own, []).append(self.slices[negative[which], which, own])
         out, power = [], 0
         while waiting:
