@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.money import MONEY, parse_account_number, parse_request_amount
@@ -330,6 +330,23 @@ def reconcile(settlement: Settlement, accounts: DataFrame) -> DataFrame:
                           == F.col("closing_balance"))
 
 
+def daily_balances(journal: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Credits, debits and closing balance per account and calendar day with journal rows.
+
+    ``accounts`` holds the balances before the journal. An entry counts on the day of its
+    ts, so a balance can be below zero on a day whose credits were delivered earlier but
+    dated later. The running sum covers one row per account and day, not the entries.
+    """
+    credit = F.col("transaction_type").isin("deposit", "transfer(received)")
+    zero = F.lit(0).cast(MONEY)
+    days = journal.groupBy("user_id", F.to_date("ts").alias("day")).agg(
+        F.coalesce(F.sum(F.when(credit, F.col("amount"))), zero).cast(MONEY).alias("credits"),
+        F.coalesce(F.sum(F.when(~credit, F.col("amount"))), zero).cast(MONEY).alias("debits"))
+    moved = F.sum(F.col("credits") - F.col("debits")).over(Window.partitionBy("user_id").orderBy("day"))
+    return (days.withColumn("_moved", moved).join(accounts.select("user_id", "balance"), "user_id")
+            .select("user_id", "day", "credits", "debits", (F.col("balance") + F.col("_moved")).cast(MONEY).alias("balance")))
+
+
 def monthly_totals(journal: DataFrame) -> DataFrame:
     """Entries and unsigned volume per calendar month of ts and transaction type."""
     return journal.groupBy(F.trunc("ts", "month").alias("month"), "transaction_type").agg(

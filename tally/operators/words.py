@@ -120,6 +120,23 @@ def approx_query_frequency(words: DataFrame, relative_error: float = 0.02,
         "word", "saves", F.coalesce("_exact", "_estimate").cast("double").alias("users_estimate"))
 
 
+def related_words(words: DataFrame) -> DataFrame:
+    """Pairs of different words that the same users saved, the first in code point order first.
+
+    ``users_both`` saved both words and ``users_either`` at least one. Repeated saves are
+    dropped before the self-join, and pairs are counted inside every task before they are
+    shuffled, so what moves grows with distinct pairs.
+    """
+    saves = words.select("user_id", "word").distinct()
+    savers = saves.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (saves.withColumnRenamed("word", "word_a").join(saves.withColumnRenamed("word", "word_b"), "user_id")
+             .where(F.col("word_a") < F.col("word_b"))
+             .groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("users_both")))
+    return (pairs.join(savers.select(F.col("word").alias("word_a"), F.col("n").alias("_a")), "word_a")
+            .join(savers.select(F.col("word").alias("word_b"), F.col("n").alias("_b")), "word_b")
+            .select("word_a", "word_b", "users_both", (F.col("_a") + F.col("_b") - F.col("users_both")).alias("users_either")))
+
+
 def saved_word_counts(words: DataFrame, directory: DataFrame) -> DataFrame:
     """Saved rows per active user (``deleted`` false), zero included."""
     counts = words.groupBy("user_id").agg(F.count(F.lit(1)).alias("saved_count"))

@@ -147,6 +147,17 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.reconcile(_settle(spark, data_dir), _table(spark, data_dir, "accounts"))
 
 
+def daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's credits, debits and balance for every day on which money moved."""
+    return ledger.daily_balances(ledger.journal_entries(_settle(spark, data_dir)), _table(spark, data_dir, "accounts"))
+
+
+def set_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accounts with the latest of each user's balance updates; stored as the new accounts table."""
+    updated = ledger.set_balances(_table(spark, data_dir, "accounts"), _table(spark, data_dir, "balance_updates"))
+    return store.save(updated, store.output_folder(spark, "set_balances", out_dir), "accounts")
+
+
 def monthly_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly entries and volume of the settled journal per transaction type."""
     return ledger.monthly_totals(ledger.journal_entries(_settle(spark, data_dir)))

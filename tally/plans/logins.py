@@ -25,6 +25,11 @@ def login_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return logins.login_lockouts(*_inputs(spark, data_dir))
 
 
+def guessed_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins right after three or more failures in a row, whose secret may have been guessed."""
+    return logins.guessed_logins(*_inputs(spark, data_dir))
+
+
 def daily_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful logins per service and calendar day."""
     return logins.daily_logins(logins.verify_logins(*_inputs(spark, data_dir)))

@@ -72,6 +72,11 @@ def approx_query_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.approx_query_frequency(_words(spark, data_dir))
 
 
+def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the same users save, to suggest related searches."""
+    return words.related_words(_words(spark, data_dir))
+
+
 def saved_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved rows per active user, zero included."""
     return words.saved_word_counts(_words(spark, data_dir), read_table(spark, data_dir, "users"))
@@ -138,6 +143,12 @@ def yearly_relevancy(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_table(spark, data_dir, "search_terms"))
 
 
+def relevancy_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Articles per word and month for the whole corpus, stored for lookups by word."""
+    index = relevancy.relevancy_index(read_table(spark, data_dir, "articles"))
+    return store.save(index, store.output_folder(spark, "relevancy_index", out_dir), "relevancy_index")
+
+
 def saved_word_relevancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct saved word scored against the corpus in one scan."""
     return relevancy.saved_word_relevancy(_words(spark, data_dir), read_table(spark, data_dir, "articles"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Tables of the news service and of the bank, as stored.
 NEWS_TABLES = ("users", "saved_words", "articles", "search_terms", "search_responses",
                "login_attempts", "user_commands")
-BANK_TABLES = ("holders", "accounts", "money_requests", "account_commands", "ledger_entries")
+BANK_TABLES = ("holders", "accounts", "money_requests", "account_commands", "ledger_entries",
+               "balance_updates")
 
 SCHEMAS = {
     "users": "user_id bigint, username string, password_hash string, admin boolean, deleted boolean",
@@ -26,6 +27,7 @@ SCHEMAS = {
     "account_commands": ("seq bigint, ts timestamp_ntz, command string, username string, secret string, "
                          "name string, balance decimal(18,2)"),
     "ledger_entries": "entry_id bigint, user_id bigint, transaction_type string, amount string, time timestamp_ntz",
+    "balance_updates": "seq bigint, user_id bigint, balance decimal(18,2)",
 }
 
 

@@ -11,7 +11,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ("users", "saved_words", "articles", "search_terms", "search_responses", "login_attempts",
-          "user_commands", "holders", "accounts", "money_requests", "account_commands", "ledger_entries")
+          "user_commands", "holders", "accounts", "money_requests", "account_commands", "ledger_entries",
+          "balance_updates")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
