@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 from tally.operators.layout import spread
 
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000
 _WINDOW = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -41,6 +42,7 @@ def append_columns(docs: DataFrame, fields: list[StructField],
     A new column replaces an input column of the same name, as ``withColumn`` does.
     ``compute`` sees the whole batch, replaced columns included.
     """
+    small_batches(docs)
     new = {field.name.lower() for field in fields}
     kept = [i for i, field in enumerate(docs.schema.fields) if field.name.lower() not in new]
     schema = StructType([docs.schema.fields[i] for i in kept] + fields)
@@ -53,21 +55,25 @@ def append_columns(docs: DataFrame, fields: list[StructField],
     return spread(docs).mapInArrow(run, schema)
 
 
-def in_small_batches(function: Callable) -> Callable:
-    """Let the Spark jobs that ``function`` starts hand Python few rows at a time.
+def small_batches(frame: DataFrame) -> None:
+    """Let the session of ``frame`` hand Python at most ``BATCH_ROWS`` rows at a time.
 
-    Rows with whole texts are large; smaller Arrow batches bound the memory of executors.
-    The session's own setting is put back afterwards.
+    Rows with whole texts are large; small Arrow batches bound the memory of executors.
+    The setting stays, as Spark reads it when a returned DataFrame is evaluated. A smaller
+    one is kept.
     """
+    conf = frame.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_ROWS)) <= BATCH_ROWS:
+        conf.set(_BATCH_ROWS, str(BATCH_ROWS))
+
+
+def in_small_batches(function: Callable) -> Callable:
+    """Call ``small_batches`` for the first argument of ``function`` before running it."""
 
     @wraps(function)
     def run(frame: DataFrame, *args, **named):
-        conf, before = frame.sparkSession.conf, frame.sparkSession.conf.get(_BATCH_ROWS)
-        conf.set(_BATCH_ROWS, "1000")
-        try:
-            return function(frame, *args, **named)
-        finally:
-            conf.set(_BATCH_ROWS, before)
+        small_batches(frame)
+        return function(frame, *args, **named)
 
     return run
 
