@@ -188,12 +188,16 @@ def judge_static(cleaned: DataFrame, accounts: DataFrame) -> DataFrame:
     """Statuses decided without balances: invalid, unknown_account, unknown_receiver.
 
     Adds receiver_id (the user owning to_account) and a NULL status for requests that
-    still need the fold.
+    still need the fold. If ``accounts`` has the columns opened and closed, an account
+    counts only for requests from the one moment on and before the other.
     """
-    holders = accounts.select("user_id", F.lit(True).alias("_has_account"))
-    receivers = accounts.select(F.col("account_number").alias("to_account"), F.col("user_id").alias("receiver_id"))
-    joined = (cleaned.join(holders, "user_id", "left")
-              .join(receivers, "to_account", "left"))
+    life = [F.col(c).alias(f"_{c}") for c in ("opened", "closed") if c in accounts.columns]
+    open_then = (F.coalesce(F.col("_opened") <= F.col("ts"), F.lit(True)) & F.coalesce(F.col("ts") < F.col("_closed"), F.lit(True))
+                 if life else F.lit(True))
+    holders = accounts.select(F.col("user_id").alias("_has_account"), *life)
+    receivers = accounts.select(F.col("account_number").alias("_number"), F.col("user_id").alias("receiver_id"), *life)
+    joined = (cleaned.join(holders, (F.col("user_id") == F.col("_has_account")) & open_then, "left").drop("_opened", "_closed")
+              .join(receivers, (F.col("to_account") == F.col("_number")) & open_then, "left").drop("_opened", "_closed", "_number"))
     status = (F.when(F.col("problem").isNotNull(), F.lit("invalid"))
               .when(F.col("_has_account").isNull(), F.lit("unknown_account"))
               .when((F.col("kind") == "transfer") & F.col("receiver_id").isNull(), F.lit("unknown_receiver")))
@@ -216,13 +220,18 @@ def _credit_events(accepted: DataFrame) -> DataFrame:
 
 
 def settle_requests(raw: DataFrame, accounts: DataFrame, max_rounds: int = MAX_ROUNDS) -> Settlement:
-    """Settle raw money requests in seq order as if typed one by one.
+    """Settle raw money requests in seq order as if typed one by one."""
+    return settle_cleaned(clean_requests(raw), accounts, max_rounds)
+
+
+def settle_cleaned(cleaned: DataFrame, accounts: DataFrame, max_rounds: int = MAX_ROUNDS) -> Settlement:
+    """Settle requests that :func:`clean_requests` has read, in seq order.
 
     The first round folds every account. Later rounds refold only the accounts whose
     incoming credits changed, i.e. the receivers of transfers whose acceptance
     flipped, and keep every other account's previous fold.
     """
-    judged = judge_static(clean_requests(raw), accounts).checkpoint(eager=True)
+    judged = judge_static(cleaned, accounts).checkpoint(eager=True)
     pending = judged.where(F.col("status").isNull())
     # Only accounts that request or receive something are folded; every other
     # balance is carried over unchanged, so a small batch stays small.

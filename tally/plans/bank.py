@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators import accounts, journal, ledger
+from tally.operators import accounts, journal, ledger, replay
 from tally.sources import store
 from tally.sources.tables import read_table
 
@@ -158,6 +158,30 @@ def set_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return store.save(updated, store.output_folder(spark, "set_balances", out_dir), "accounts")
 
 
+def bank_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None, journal_table: str | None = None) -> DataFrame:
+    """Every account that ever existed, after all openings, closures and money requests in order of time.
+
+    Stores the holders and accounts still open and the journal of all accounts, closed
+    ones included. With ``journal_table`` (a catalog table) the journal rows are also
+    appended there.
+    """
+    folder = store.output_folder(spark, "bank_replay", out_dir)
+    before = _table(spark, data_dir, "accounts")
+    holders = store.save(replay.holder_lives(_table(spark, data_dir, "account_commands"), _table(spark, data_dir, "holders"), before),
+                         folder, "holder_history")
+    lives = store.save(replay.account_lives(holders, before), folder, "account_openings")
+    settled = replay.settle_history(_table(spark, data_dir, "money_requests"), lives)
+    final = store.save(lives.drop("balance").join(settled.balances.select("user_id", "balance"), "user_id"), folder, "account_history")
+    store.save(holders.where("closed IS NULL").select("user_id", "username", "password_hash", "name"), folder, "holders")
+    store.save(final.where("closed IS NULL").select("user_id", "account_number", "balance"), folder, "accounts")
+    entries = store.save(ledger.journal_entries(settled), folder, "journal")
+    if journal_table:
+        from tally.sources import catalog
+
+        catalog.append_rows(entries, journal_table)
+    return final.select("user_id", "account_number", "opened", "closed", "balance")
+
+
 def monthly_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly entries and volume of the settled journal per transaction type."""
     return ledger.monthly_totals(ledger.journal_entries(_settle(spark, data_dir)))
