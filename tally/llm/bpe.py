@@ -12,6 +12,7 @@ byte-level symbols. Tokens of such a vocabulary decode to their strings joined b
 
 from __future__ import annotations
 
+import gc
 import heapq
 import itertools
 import json
@@ -42,7 +43,7 @@ class WordBpe:
     """Encoder and decoder for one vocabulary file."""
 
     #: Distinct white-space-free strings whose tokens are remembered, and how many of them outlast a full memory.
-    remembered, lasting = 400_000, 100_000
+    remembered, lasting = 600_000, 200_000
     #: Characters that are encoded together.
     piece = 2_000_000
 
@@ -246,8 +247,6 @@ class WordBpe:
 
     def _pretokens(self, text: str) -> list[str]:
         """The pre-tokens of a string without white space."""
-        if text.isalpha():
-            return [text]
         if text[:-1].isalpha() and text[-1] in ".,!?;:|":
             return [text[:-1], text[-1]]
         return self._pattern.findall(text)
@@ -267,10 +266,14 @@ class WordBpe:
         if len(known) + len(new) > self.remembered:  # those met first are the most frequent ones
             known = self._known = dict(itertools.islice(known.items(), self.lasting))
             new = strings.difference(known)
-        words = [*map(self._pretokens, new)]
-        ids = self.encode_words(list({w for x in words for w in x})) if new else {}
-        for x, parts in zip(new, words):
-            known[x] = ids[parts[0]] if len(parts) == 1 else b"".join([ids[w] for w in parts])
+        whole = set(filter(str.isalpha, new))  # letters alone are one pre-token
+        mixed = list(new - whole)
+        words = [*map(self._pretokens, mixed)]
+        # A pre-token is also a string of its own, so its tokens may be known from other strings.
+        known.update(self.encode_words(list(whole.union(itertools.chain.from_iterable(words)).difference(known))))
+        for x, parts in zip(mixed, words):
+            if len(parts) != 1 or parts[0] != x:
+                known[x] = b"".join([known[w] for w in parts])
 
     def _parts(self, text: str) -> Iterator[str | int]:
         """The text cut into pieces of bounded length, none of which splits a word, and special ids."""
@@ -321,5 +324,10 @@ class WordBpe:
 
 @lru_cache(maxsize=2)
 def load(spec: bytes) -> WordBpe:
-    """The encoder for a vocabulary file's contents; one per Python worker."""
-    return WordBpe(spec)
+    """The encoder for a vocabulary file's contents; one per Python worker.
+
+    Its tables last as long as the worker, so the garbage collector needn't visit them.
+    """
+    codec = WordBpe(spec)
+    gc.freeze()
+    return codec
