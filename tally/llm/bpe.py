@@ -327,7 +327,9 @@ def load(spec: bytes) -> WordBpe:
     """The encoder for a vocabulary file's contents; one per Python worker.
 
     Its tables last as long as the worker, so the garbage collector needn't visit them.
+    Encoding makes many short lists but no cycles, so the collector may also run less often.
     """
     codec = WordBpe(spec)
     gc.freeze()
+    gc.set_threshold(100_000, 20, 20)
     return codec
