@@ -5,10 +5,14 @@ weighted sampling draws shingles so that two documents draw the same one with a
 probability equal to their weighted Jaccard similarity. Bands of samples put similar
 documents into common buckets; each bucket member is paired with two members picked at
 random, so pairs grow linearly with the bucket; weighted Jaccard similarity verifies them.
+
+Members of a bucket that this neither compares nor links, such as texts from one template,
+are then joined exactly: two similar texts share one of their rarest shingles.
 """
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +28,8 @@ from tally.sources.store import output_folder, save
 
 SHINGLE_WORDS = 5
 BANDS, SAMPLES_PER_BAND = 12, 3
+SIZE_CLASSES = 4
+"""Classes of total weight between a text and the lightest one that can be similar to it."""
 BUCKETS = 1 << 18
 """Document frequencies are counted per hash bucket, which bounds their table at any corpus size."""
 
@@ -166,6 +172,58 @@ def _verified(pairs: DataFrame, idf, threshold: float) -> DataFrame:
     return pairs.mapInArrow(run, schema)
 
 
+def rare_shingles(shingles: np.ndarray, weights: np.ndarray, rare: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of one text for an exact join: two texts of at least the given similarity have a
+    shingle for which ``here`` of one equals ``there`` of the other.
+
+    Shingles are ordered by falling ``rare``. The weight that similar texts have in common
+    follows from their total weights, so their first common shingle comes before less than
+    that weight is left. How far to go depends on the other text's weight; a key holds the
+    size classes of both.
+    """
+    order = np.lexsort((shingles, -rare))
+    left = np.cumsum(weights[order][::-1].astype(float))[::-1]
+    total, step = float(left[0]), -np.log(threshold) / SIZE_CLASSES
+    size = lambda weight: int(np.floor(np.log(weight) / step))
+    own, here, there = size(total), [], []
+    for other in range(size(total * threshold * (1 - 1e-6)), size(total / threshold * (1 + 1e-6)) + 1):
+        common = threshold / (1 + threshold) * (total + max(np.exp(other * step), total * threshold))
+        first = shingles[order[:np.count_nonzero(left >= common * (1 - 1e-5))]]
+        for keys, a, b in ((here, own, other), (there, other, own)):
+            keys.append(mix(first + np.uint64((a * 0x9E3779B97F4A7C15 + b * 0xD6E8FEB86659FD93) & 0xFFFFFFFFFFFFFFFF)))
+    return np.concatenate(here), np.concatenate(there)
+
+
+def _rare_keys(texts: DataFrame, idf, threshold: float) -> DataFrame:
+    """A row for each key of ``rare_shingles`` of (``content``, ``root``, ``text``)."""
+    schema = StructType([StructField("content", BinaryType()), StructField("root", BinaryType()), StructField("here", LongType()), StructField("there", LongType())])
+
+    def run(batches):
+        for whole in batches:
+            for begin in range(0, whole.num_rows, 200):
+                batch = whole.slice(begin, 200)
+                shingles, counts, bounds = text_shingles(batch.column(2))
+                rare = idf.value[(shingles % np.uint64(BUCKETS)).astype(np.int64)]
+                keys = [rare_shingles(shingles[i:j], counts[i:j] * rare[i:j], rare[i:j], threshold) for i, j in zip(bounds[:-1], bounds[1:])]
+                rows = pa.array(np.repeat(np.arange(len(batch)), [len(here) for here, _ in keys]))
+                columns = [pa.array(np.concatenate(side).view(np.int64)) for side in zip(*keys)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), *columns], names=schema.names)
+
+    return texts.mapInArrow(run, schema)
+
+
+def _unlinked_pairs(keys: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts with a common key and different roots.
+
+    Roots are matched before their texts, so a large group of linked texts makes no pairs.
+    """
+    roots = keys.select("here", "there", "root").distinct()
+    other = roots.select(F.col("there").alias("here"), F.col("root").alias("other"))
+    met = roots.join(other, "here").where("root < other").select("here", "root", "other")
+    found = met.join(keys.select("here", "root", F.col("content").alias("a")), ["here", "root"])
+    return found.join(keys.select(F.col("there").alias("here"), F.col("root").alias("other"), F.col("content").alias("b")), ["here", "other"]).select("a", "b").distinct()
+
+
 @in_small_batches
 def classes(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text",
             work_dir: str | None = None) -> DataFrame:
@@ -195,9 +253,20 @@ def classes(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text:
     same = (known["content"] == needed["content"]) & known["id"].eqNullSafe(needed["id"])
     texts = save(known.join(needed, same, "left_semi").dropDuplicates(["content"]).select("content", "text"), folder, "texts")
     side = lambda name: texts.select(F.col("content").alias(name), F.col("text").alias(f"text_{name}"))
-    links = save(_verified(pairs.join(side("a"), "a").join(side("b"), "b"), idf, threshold), folder, "links")
-
+    verified = lambda some: _verified(some.join(side("a"), "a").join(side("b"), "b"), idf, threshold)
+    links = save(verified(pairs), folder, "links")
     roots = components(links, folder).withColumnRenamed("node", "content")
+
+    # Bucket members that were not compared with each other and are not linked through others.
+    apart = (banded.join(ends, "bucket").where("content <> low.content and content <> high.content").select("bucket", "content")
+             .join(roots, "content", "left").withColumn("root", F.coalesce("root", "content")))
+    mixed = apart.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    unmet = save(apart.join(mixed, "bucket", "left_semi").select("content", "root").distinct(), folder, "unmet")
+    keys = save(_rare_keys(spread(unmet.join(texts, "content")), idf, threshold), folder, "rare-shingles")
+    more = save(verified(save(_unlinked_pairs(keys).join(pairs, ["a", "b"], "left_anti"), folder, "more-pairs")), folder, "more-links")
+    if not more.isEmpty():
+        roots = components(links.union(more), os.path.join(folder, "all-links")).withColumnRenamed("node", "content")
+
     members = first.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
     best = members.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "content")).alias("best"))
     return members.join(best, "root").select("content", "id", "n", F.col("best.id").alias("class_id"), F.col("best.content").alias("class_content"))

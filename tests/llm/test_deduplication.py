@@ -64,3 +64,33 @@ def test_samples_agree_as_often_as_the_sets_overlap():
     a, b = (every[:1000], weights[:1000]), (every[200:], weights[200:])
     drawn = near_duplicates.samples(np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]]), np.array([0, 1000, 2000]), 2000)
     assert abs((drawn[0] == drawn[1]).mean() - near_duplicates.similarity(a, b)) < 0.05
+
+
+def test_near_copies_from_a_common_template_share_a_class(spark):
+    """Made-up texts: most of a family's words are the same, and some of its texts have a near copy."""
+    draw = random.Random(8)
+    words = lambda n: [f"w{draw.randrange(10 ** 6)}" for _ in range(n)]
+    template, rows, expected = words(340), [(i, " ".join(words(8))) for i in range(10_000, 30_000)], {}
+    for i in range(0, 300, 2):
+        own = words(70)
+        rows += [(i, " ".join(template + own)), (i + 1, " ".join(template + own[:-16] + words(16)))]
+        expected |= {i: i, i + 1: i}
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row["doc_id"]: row["class_id"] for row in near_duplicates.near_duplicates(frame).where("doc_id < 10000").collect()}
+    assert found == expected
+
+
+def test_similar_texts_have_a_rare_shingle_in_common():
+    draw = np.random.default_rng(3)
+    every, rare = np.sort(draw.integers(0, 1 << 63, 400).astype(np.uint64)), draw.uniform(1, 4, 400).astype(np.float32)
+    met = 0
+    for _ in range(2000):
+        base, sides = draw.random(400) < 0.7, []
+        for part in draw.uniform(0, 0.25, 2):
+            kept = base & (draw.random(400) > part)
+            sides.append((every[kept], rare[kept] * draw.choice([1, 1, 1, 2], kept.sum()), rare[kept]))
+        if near_duplicates.similarity(*(side[:2] for side in sides)) >= 0.7:
+            (here, _), (_, there) = (near_duplicates.rare_shingles(*side, 0.7) for side in sides)
+            assert np.isin(here, there).any()
+            met += 1
+    assert met > 50
