@@ -14,6 +14,10 @@ from tally.llm import jobs, language_id, line_dedup, near_duplicates, packing, q
 from tally.sources.store import output_folder, save
 from tally.sources.tables import read_table
 
+LEAST_LANGUAGE_SCORE = 0.35
+"""Held-out documents in a learned language score 0.41 or more; texts in another one with
+the same letters mostly stay below 0.3, a little higher if they are very short."""
+
 
 def _columns(docs: DataFrame, like: DataFrame) -> DataFrame:
     """``docs`` with the columns of ``like``, lengths up to date."""
@@ -33,7 +37,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the corpus's languages; those without letters or like none of them go."""
     profiles = language_id.learn_profiles(docs)
-    return language_id.identify(docs, profiles).where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.1)).select(docs.columns)
+    return language_id.identify(docs, profiles).where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

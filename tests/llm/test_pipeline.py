@@ -8,3 +8,13 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+
+
+def test_texts_in_an_unlearned_language_go(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    finnish = ("Kylmänä talviaamuna vanha kalastaja käveli järven rannalle ja katseli, kuinka aurinko nousi metsän takaa. "
+               "Hän oli asunut samassa talossa koko elämänsä, eikä hän halunnut muuttaa kaupunkiin, vaikka lapset pyysivät.")
+    other = docs.where("text is not null").limit(1).selectExpr(*[f"'{finnish}' as text" if c == "text" else "null as lang" if c == "lang" else "-1L as doc_id" if c == "doc_id" else c for c in docs.columns])
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(other), sf0001)
+    assert kept.where("doc_id = -1").count() == 0
+    assert kept.count() == docs.where("text rlike '[a-zA-Z]'").count()
