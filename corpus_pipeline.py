@@ -31,7 +31,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     measured = save(quality.measure(docs.select("doc_id", "text")).drop("text"), output_folder(spark, "quality", None), "statistics")
     model = jobs.quality_model(measured, read_table(spark, data_dir, "labels"))
     scored = quality.score_quality(quality.measure(docs), model)
-    return scored.where(F.col("score") >= 0.5).select(docs.columns)
+    return scored.where(F.col("score") >= jobs.QUALITY_THRESHOLD).select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import corpus_pipeline
+from tally.llm import jobs
 
 
 def test_stages_keep_the_columns_and_pack_what_is_left(spark, sf0001):
@@ -18,3 +19,10 @@ def test_texts_in_an_unlearned_language_go(spark, sf0001):
     kept = corpus_pipeline.keep_known_languages(spark, docs.union(other), sf0001)
     assert kept.where("doc_id = -1").count() == 0
     assert kept.count() == docs.where("text rlike '[a-zA-Z]'").count()
+
+
+def test_the_quality_stage_keeps_what_the_classifier_marks_good(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(jobs, "QUALITY_THRESHOLD", 0.95)
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    good = jobs.document_quality(spark, sf0001).where("predicted = 1").select("doc_id").collect()
+    assert sorted(corpus_pipeline.keep_good_documents(spark, docs, sf0001).select("doc_id").collect()) == sorted(good)
