@@ -72,7 +72,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0
     """About the ``k`` rows of ``vectors`` with the largest inner product for each query, itself left out.
 
     Every vector is indexed; ``share`` is the part of the distinct vectors that a query
-    compares, the trade between work and recall. Returns ``query_id``, ``rank`` from 1,
+    compares, the trade between work and recall, but never fewer than ``k`` others. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, the exact inner product; ties go to the smaller id. Zero and
     other unusable vectors take no part, see ``usable_vectors``.
 
@@ -111,7 +111,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0
             scores = [part @ book.T for part, book in zip((x[:, :half], x[:, half:]), books.value)]
             out = []
             for row, (first, second) in enumerate(zip(*scores)):
-                chosen = visit(first, second, sizes, share * sizes.sum())
+                chosen = visit(first, second, sizes, max(share * sizes.sum(), k + 1))  # one more, for the query itself
                 out += [(row, i, piece, np.flatnonzero(chosen[i]).tolist()) for i in np.flatnonzero(chosen.any(axis=1)).tolist() for piece in range(lists[i])]
             row, i, piece, cells = zip(*out) if out else ((), (), (), ())
             take = batch.take(pa.array(row, pa.int64()))

@@ -43,3 +43,11 @@ def test_few_or_no_vectors(spark):
     assert bit_sliced.search(few, few.where("vec_id = 0")).count() == 2
     assert multi_index.search(few, few.where("vec_id = 0")).count() == 1
     assert bit_sliced.search(few.limit(0), few.limit(0)).count() == multi_index.search(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_small_tables_give_all_the_neighbours_they_have(spark):
+    draw = np.random.default_rng(5)
+    for n in (10, 25):
+        few = spark.createDataFrame([(i, draw.normal(0, 1, 8).tolist()) for i in range(n)], "vec_id long, embedding array<float>")
+        counts = multi_index.search(few, few, k=20).groupBy("query_id").count().collect()
+        assert [row["count"] for row in counts] == [min(20, n - 1)] * n
