@@ -13,8 +13,9 @@ later requests. :func:`settle_requests` therefore iterates:
    unchanged; only the receivers of transfers that flipped need a new fold.
 
 A decision depends only on earlier decisions, so each round fixes at least the
-earliest wrong one; the fixed point is the serial result. Each round's fold output
-is checkpointed to cut lineage.
+earliest wrong one; the fixed point is the serial result. Only long chains of transfers
+funding each other need many rounds. Each round's fold output is checkpointed to cut
+lineage.
 """
 
 from __future__ import annotations
@@ -41,10 +42,6 @@ _LONG_MIN = -(1 << 63)
 # amount along, so the next round's credits need no join back to the requests.
 FOLD_SCHEMA = "user_id bigint, seq bigint, accepted boolean, balance_cents bigint, peer bigint, cents bigint"
 
-# Rounds of transfer settlement before giving up; each round settles at least one more
-# transfer, so only long chains of transfers funding each other need many rounds.
-MAX_ROUNDS = 64
-
 
 def clean_requests(raw: DataFrame) -> DataFrame:
     """One row per distinct seq: seq, ts, user_id, kind, amount, to_account, problem.
@@ -219,12 +216,12 @@ def _credit_events(accepted: DataFrame) -> DataFrame:
                            "cents", F.lit(None).cast("bigint").alias("peer"))
 
 
-def settle_requests(raw: DataFrame, accounts: DataFrame, max_rounds: int = MAX_ROUNDS) -> Settlement:
+def settle_requests(raw: DataFrame, accounts: DataFrame) -> Settlement:
     """Settle raw money requests in seq order as if typed one by one."""
-    return settle_cleaned(clean_requests(raw), accounts, max_rounds)
+    return settle_cleaned(clean_requests(raw), accounts)
 
 
-def settle_cleaned(cleaned: DataFrame, accounts: DataFrame, max_rounds: int = MAX_ROUNDS) -> Settlement:
+def settle_cleaned(cleaned: DataFrame, accounts: DataFrame) -> Settlement:
     """Settle requests that :func:`clean_requests` has read, in seq order.
 
     The first round folds every account. Later rounds refold only the accounts whose
@@ -242,7 +239,7 @@ def settle_cleaned(cleaned: DataFrame, accounts: DataFrame, max_rounds: int = MA
     base_events = opening.unionByName(_request_events(pending)).checkpoint(eager=True)
     assumed = base_events.where(F.col("peer").isNotNull()).select("seq", "peer", "cents")
     folded = fold_events(base_events.unionByName(_credit_events(assumed))).checkpoint(eager=True)
-    rounds = 1
+    rounds, partitions = 1, folded.rdd.getNumPartitions()
     while True:
         accepted = folded.where(F.col("accepted") & F.col("peer").isNotNull()).select("seq", "peer", "cents")
         flipped = (assumed.select("seq", F.col("peer").alias("_before"))
@@ -253,14 +250,13 @@ def settle_cleaned(cleaned: DataFrame, accounts: DataFrame, max_rounds: int = MA
         changed = flipped.count()
         if changed == 0:
             break
-        if rounds >= max_rounds:
-            raise RuntimeError(f"transfer settlement did not converge in {max_rounds} rounds")
         rounds += 1
         assumed = accepted
         dirty = F.broadcast(flipped) if changed <= BROADCAST_ROW_LIMIT else flipped
         events = base_events.join(dirty, "user_id", "left_semi").unionByName(
             _credit_events(accepted).join(dirty, "user_id", "left_semi"))
-        folded = (folded.join(dirty, "user_id", "left_anti")
+        # Coalesced, as the union would add partitions in every round.
+        folded = (folded.join(dirty, "user_id", "left_anti").coalesce(partitions)
                   .unionByName(fold_events(events))
                   .checkpoint(eager=True))
     decisions = folded.where(F.col("seq").isNotNull())

@@ -70,6 +70,17 @@ def test_chained_transfers_need_several_rounds(spark):
     assert {r.status for r in settled.requests.collect()} == {"insufficient_funds"}
 
 
+def test_long_chains_are_settled_to_the_end(spark):
+    accounts = [(u, 100000 + u, "0.00") for u in range(1, 68)]
+    requests = [(u, u, "transfer", "10", str(100001 + u)) for u in range(1, 67)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")  # many short rounds
+    try:
+        assert _check_against_serial(spark, requests, accounts).rounds > 64
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_whole_tables_against_serial_loop(spark, sf0001, odd_dir):
     for folder in (sf0001, odd_dir):
         raw = pd.read_parquet(f"{folder}/money_requests.parquet")
