@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import bit_sliced, bpe_codec, language_id, license_scan, line_dedup, multi_index, near_duplicates, packing, quality, token_counts
+from tally.llm import (alignment, bit_sliced, bpe_codec, language_id, license_scan, line_dedup, merkle, mixing, multi_index, near_duplicates, packing,
+                       quality, token_counts)
 from tally.sources.store import output_folder, save
 from tally.sources.tables import read_table
 
-WORD_VOCABULARY, BYTE_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.json"
+WORD_VOCABULARY, BYTE_VOCABULARY, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.7
 
 
@@ -93,3 +94,33 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that every document names, and where."""
     return license_scan.summarize(license_scan.scan(read_table(spark, data_dir, "documents")))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document match, and how common their links are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = alignment.align(docs, vocabulary(BYTE_VOCABULARY), vocabulary(PIECE_MODEL))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof that each document belongs to the corpus, tried on a copy in which a third were changed.
+
+    The changed copy has lower-case letters in every document whose id's checksum 3 divides.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+    digest = lambda text: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    now = F.when(changed, digest(F.translate("text", capitals, capitals.lower()))).otherwise(F.col("digest"))
+    rows = docs.withColumn("digest", digest(F.col("text"))).select("doc_id", "lang", "digest", now.alias("now"))
+    leaves, nodes = merkle.build(rows, tree="lang", key="doc_id", carried=["now"])
+    proofs = merkle.prove(leaves, nodes, key="doc_id", presented="now")
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs sources 5, 2, 1 in turn."""
+    mixed = mixing.mix(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
