@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.keys import without_null
-from tally.operators.ordinals import with_global_position, with_position_within
+from tally.operators.ordinals import broadcast_if_small, with_global_position, with_position_within
 from tally.sources.store import output_folder, save
 
 FAN_OUT = 8
@@ -61,10 +61,10 @@ def build(rows: DataFrame, tree: str, key: str, digest: str = "digest", carried:
     keys, a null one first. Repeated rows are leaves of their own; no rows give no nodes.
     """
     folder = output_folder(rows.sparkSession, "merkle", work_dir)
-    keyed = rows.select(without_null(tree).alias("tree"), key, digest, *carried)
+    keyed = save(rows.select(without_null(tree).alias("tree"), key, digest, *carried), folder, "digests")
     leaves = with_position_within(keyed, ["tree"], [F.col(key).asc_nulls_first(), F.col(digest)])
     leaves = save(leaves.withColumn("position", F.col("position") - 1), folder, "leaves")
-    sizes = leaves.groupBy("tree").agg(F.count("*").alias("size"))
+    sizes = broadcast_if_small(save(leaves.groupBy("tree").agg(F.count("*").alias("size")), folder, "sizes"))
     lower = _climb(leaves.select("tree", "position", F.col(digest).alias("digest")).join(sizes, "tree"), f"{folder}/trees")
     roots = save(with_global_position(lower.where("size = 1"), [F.col("tree")]), folder, "roots")
     slots = roots.select(F.lit(_TOP).alias("tree"), F.lit(roots.count()).alias("size"), (F.col("position") - 1).alias("position"), "digest")

@@ -20,7 +20,7 @@ from tally.operators.ordinals import with_global_position
 from tally.sources.store import output_folder, save
 
 WORD = r"[^\x20\x09-\x0D]+"
-RANGE_ROWS = 100_000
+RANGE_ROWS = 10_000
 """Rows of the largest ranges of random keys, about."""
 _WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 

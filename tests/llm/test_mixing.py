@@ -22,7 +22,7 @@ def deal(sizes, share=1.5, weights=(5, 2, 1), most=2):
     return target
 
 
-@pytest.mark.parametrize("range_rows", [3, 100_000])
+@pytest.mark.parametrize("range_rows", [3, 10_000])
 def test_every_source_is_taken_to_its_target(spark, monkeypatch, range_rows):
     monkeypatch.setattr(mixing, "RANGE_ROWS", range_rows)
     texts = [None, "", " \t", "one", "a b\nc", "x " * 400] + [f"w{i} " * (i % 13) for i in range(200)]
