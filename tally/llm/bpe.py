@@ -23,13 +23,16 @@ from functools import lru_cache
 
 import numpy as np
 import regex
+import tokenizers
 
 _NEVER = np.iinfo(np.int64).max
 _END = " "  # marks a word's end inside symbol strings; byte-level symbols have no space
+_ENTRY = 200  # bytes of a remembered string without its characters, about
 _NOT_BREAKS = "\x1c\x1d\x1e\x1f"  # str.split() takes these for white space, Unicode doesn't
 _WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
 
 _SPACE = re.compile("[ \n]")
+_BEYOND_LATIN = re.compile("[^\x00-\u024f]")
 
 
 def byte_symbols() -> list[str]:
@@ -42,19 +45,24 @@ def byte_symbols() -> list[str]:
 class WordBpe:
     """Encoder and decoder for one vocabulary file."""
 
-    #: Distinct white-space-free strings whose tokens are remembered, and how many of them outlast a full memory.
-    remembered, lasting = 600_000, 200_000
+    #: Bytes for the tokens of white-space-free strings met before, about, and how many strings outlast a full memory.
+    remembered, lasting = 100_000_000, 100_000
     #: Characters that are encoded together.
     piece = 2_000_000
 
     def __init__(self, spec: bytes) -> None:
-        spec = json.loads(spec)
+        text = spec.decode()
+        spec = json.loads(text)
         model, suffix = spec["model"], spec["model"]["end_of_word_suffix"]
         if model["type"] != "BPE" or not suffix:
             raise ValueError("the vocabulary must be a BPE model with an end-of-word suffix")
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self._pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._pattern = regex.compile(pattern)
+        # Which newer letters exist depends on the Unicode version, so the library reads rare ones itself.
+        self._normalizer = tokenizers.Tokenizer.from_str(text).normalizer
+        self._splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True)
         self._symbols = byte_symbols()
         vocab = model["vocab"]
         self.size = 1 + max([*vocab.values(), *self.special.values()])
@@ -82,6 +90,7 @@ class WordBpe:
         self._ids = {mark(text): i for text, i in vocab.items() if usable[i]}
         self._grow_trie()
         self._known: dict[str, bytes] = {}
+        self._held = 0
 
     def _reachable(self) -> np.ndarray:
         """Tokens that the encoder gives for their own string."""
@@ -247,15 +256,18 @@ class WordBpe:
 
     def _pretokens(self, text: str) -> list[str]:
         """The pre-tokens of a string without white space."""
+        if _BEYOND_LATIN.search(text):
+            return [part for part, _ in self._splitter.pre_tokenize_str(text)]
         if text[:-1].isalpha() and text[-1] in ".,!?;:|":
             return [text[:-1], text[-1]]
         return self._pattern.findall(text)
 
     def _strings(self, text: str) -> list[str]:
         """The normalized text, cut at white space."""
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # no final sigma
-        text = text.lower()
+        if _BEYOND_LATIN.search(text):
+            text = self._normalizer.normalize_str(text)
+        else:
+            text = unicodedata.normalize("NFC", text).lower()
         if any(c in text for c in _NOT_BREAKS):
             return [x for x in _WHITE.split(text) if x]
         return text.split()
@@ -263,10 +275,12 @@ class WordBpe:
     def _learn(self, strings: set[str]) -> None:
         known = self._known
         new = strings.difference(known)
-        if len(known) + len(new) > self.remembered:  # those met first are the most frequent ones
+        if self._held > self.remembered:  # those met first are the most frequent ones
             known = self._known = dict(itertools.islice(known.items(), self.lasting))
+            self._held = _ENTRY * len(known)
             new = strings.difference(known)
-        whole = set(filter(str.isalpha, new))  # letters alone are one pre-token
+        before = len(known)
+        whole = {x for x in new if x.isalpha() and not _BEYOND_LATIN.search(x)}  # letters alone are one pre-token
         mixed = list(new - whole)
         words = [*map(self._pretokens, mixed)]
         # A pre-token is also a string of its own, so its tokens may be known from other strings.
@@ -274,6 +288,7 @@ class WordBpe:
         for x, parts in zip(mixed, words):
             if len(parts) != 1 or parts[0] != x:
                 known[x] = b"".join([known[w] for w in parts])
+        self._held += _ENTRY * (len(known) - before) + 8 * sum(map(len, new))
 
     def _parts(self, text: str) -> Iterator[str | int]:
         """The text cut into pieces of bounded length, none of which splits a word, and special ids."""

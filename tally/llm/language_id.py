@@ -82,7 +82,12 @@ def _count(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int32), np.zeros(0, np.int64)
     if len(text) < 20_000:
         return np.unique(grams(text), return_counts=True)
-    counts = sum(np.bincount(grams(text[i:i + _PIECE]), minlength=1 << 18) for i in range(0, len(text), _PIECE))
+    counts, begin = np.zeros(1 << 18, np.int64), 0
+    while begin < len(text):
+        end = text.find(" ", begin + _PIECE)  # no word is cut
+        end = len(text) if end < 0 else end
+        counts += np.bincount(grams(text[begin:end]), minlength=1 << 18)
+        begin = end
     names = np.flatnonzero(counts)
     return names, counts[names]
 

@@ -3,23 +3,25 @@
 A document is its multiset of five-word shingles, weighted by TF-IDF. Improved consistent
 weighted sampling draws shingles so that two documents draw the same one with a
 probability equal to their weighted Jaccard similarity. Bands of samples put similar
-documents into common buckets; each bucket member is paired with two members picked at
-random, so pairs grow linearly with the bucket; weighted Jaccard similarity verifies them.
+documents into common buckets; each bucket member is paired with the most typical member
+and a random one, so pairs grow linearly with the bucket; weighted Jaccard similarity verifies them.
 
 Members of a bucket that this neither compares nor links, such as texts from one template,
-are then joined exactly: two similar texts share one of their rarest shingles.
+are then compared with each other in blocks of bounded size, first by an upper bound of their
+similarity. Texts that are linked to the same one need no comparison.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from tally.llm.components import components
 from tally.llm.textbatch import in_small_batches, mix, shingle_hashes, word_hashes
@@ -28,8 +30,8 @@ from tally.sources.store import output_folder, save
 
 SHINGLE_WORDS = 5
 BANDS, SAMPLES_PER_BAND = 12, 3
-SIZE_CLASSES = 4
-"""Classes of total weight between a text and the lightest one that can be similar to it."""
+BLOCK_TEXTS = 2000
+"""Texts of one bucket that a task compares with as many others."""
 BUCKETS = 1 << 18
 """Document frequencies are counted per hash bucket, which bounds their table at any corpus size."""
 
@@ -132,22 +134,24 @@ def _weigh(shingles: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndar
 
 
 def _buckets(contents: DataFrame, idf) -> DataFrame:
-    """A row for each band of each text: (``bucket``, ``content``)."""
-    schema = StructType([StructField("content", BinaryType()), StructField("bands", ArrayType(LongType()))])
+    """The buckets of each text, one for each band, and how ``rare`` its shingles are on average."""
+    schema = StructType([StructField("content", BinaryType()), StructField("bands", ArrayType(LongType())), StructField("rare", DoubleType())])
 
     def run(batches):
         for whole in batches:
             for begin in range(0, whole.num_rows, 1000):
                 batch = whole.slice(begin, 1000)
                 shingles, counts, bounds = text_shingles(batch.column(1))
-                drawn = samples(shingles, _weigh(shingles, counts, idf.value), bounds, BANDS * SAMPLES_PER_BAND)
+                weights = _weigh(shingles, counts, idf.value)
+                drawn = samples(shingles, weights, bounds, BANDS * SAMPLES_PER_BAND)
                 bands = np.zeros((len(batch), BANDS), np.uint64)
                 for k in range(SAMPLES_PER_BAND):
                     bands = mix(bands * np.uint64(0xFF51AFD7ED558CCD) + drawn[:, k::SAMPLES_PER_BAND] + np.arange(BANDS, dtype=np.uint64))
                 kept = np.flatnonzero(np.diff(bounds))
                 offsets = np.arange(0, (len(kept) + 1) * BANDS, BANDS, dtype=np.int32)
+                rare = np.add.reduceat(weights, bounds[kept]) / np.add.reduceat(counts, bounds[kept]) if len(kept) else np.zeros(0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(kept)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands[kept].view(np.int64).ravel()))],
+                    [batch.column(0).take(pa.array(kept)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands[kept].view(np.int64).ravel())), pa.array(rare, pa.float64())],
                     names=schema.names)
 
     return contents.mapInArrow(run, schema)
@@ -172,56 +176,89 @@ def _verified(pairs: DataFrame, idf, threshold: float) -> DataFrame:
     return pairs.mapInArrow(run, schema)
 
 
-def rare_shingles(shingles: np.ndarray, weights: np.ndarray, rare: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of one text for an exact join: two texts of at least the given similarity have a
-    shingle for which ``here`` of one equals ``there`` of the other.
+def possible_pairs(one: list[tuple[np.ndarray, np.ndarray]], other: list[tuple[np.ndarray, np.ndarray]], threshold: float,
+                   asked: Callable[[int], np.ndarray] | None = None) -> Iterator[tuple[int, int]]:
+    """Places of all pairs of (sorted shingles, weights) that may have at least the given similarity.
 
-    Shingles are ordered by falling ``rare``. The weight that similar texts have in common
-    follows from their total weights, so their first common shingle comes before less than
-    that weight is left. How far to go depends on the other text's weight; a key holds the
-    size classes of both.
+    ``asked`` may tell which places of ``other`` matter for a place of ``one``.
+    Shingles are dealt into cells. The smaller values of two texts' cells add up to at least
+    the weight they have in common; only where that is enough are single shingles compared.
     """
-    order = np.lexsort((shingles, -rare))
-    left = np.cumsum(weights[order][::-1].astype(float))[::-1]
-    total, step = float(left[0]), -np.log(threshold) / SIZE_CLASSES
-    size = lambda weight: int(np.floor(np.log(weight) / step))
-    own, here, there = size(total), [], []
-    for other in range(size(total * threshold * (1 - 1e-6)), size(total / threshold * (1 + 1e-6)) + 1):
-        common = threshold / (1 + threshold) * (total + max(np.exp(other * step), total * threshold))
-        first = shingles[order[:np.count_nonzero(left >= common * (1 - 1e-5))]]
-        for keys, a, b in ((here, own, other), (there, other, own)):
-            keys.append(mix(first + np.uint64((a * 0x9E3779B97F4A7C15 + b * 0xD6E8FEB86659FD93) & 0xFFFFFFFFFFFFFFFF)))
-    return np.concatenate(here), np.concatenate(there)
-
-
-def _rare_keys(texts: DataFrame, idf, threshold: float) -> DataFrame:
-    """A row for each key of ``rare_shingles`` of (``content``, ``root``, ``text``)."""
-    schema = StructType([StructField("content", BinaryType()), StructField("root", BinaryType()), StructField("here", LongType()), StructField("there", LongType())])
+    cells = 1 << int(np.median([len(shingles) for shingles, _ in one + other])).bit_length()
+    total = [np.array([weights.sum(dtype=float) for _, weights in side]) for side in (one, other)]
+    deal = lambda side: np.stack([np.bincount(shingles & (cells - 1), weights, cells) for shingles, weights in side]).astype(np.float32)
+    right = deal(other)
+    for i, row in enumerate(deal(one)):
+        needed = threshold / (1 + threshold) * (total[0][i] + total[1]) * (1 - 1e-3)
+        near = np.minimum(total[0][i], total[1]) >= needed
+        near = np.flatnonzero(near & asked(i) if asked else near)
+        for j in near[np.minimum(right[near], row).sum(axis=1) >= needed[near]].tolist():
+            _, a, b = np.intersect1d(one[i][0], other[j][0], assume_unique=True, return_indices=True)
+            if np.minimum(one[i][1][a], other[j][1][b]).sum(dtype=float) >= needed[j]:
+                yield i, j
+
+
+def compact(shingles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles and weights in fewer bits. Shingles that then look the same count as one."""
+    short, at = np.unique((shingles >> np.uint64(32)).astype(np.uint32), return_inverse=True)
+    return short, np.bincount(at, weights, len(short)).astype(np.float32)
+
+
+def _compacted(texts: DataFrame, idf) -> DataFrame:
+    """(``content``, ``shingles``, ``weights``) from (``content``, ``text``)."""
+    schema = StructType([StructField(name, BinaryType()) for name in ("content", "shingles", "weights")])
 
     def run(batches):
         for whole in batches:
             for begin in range(0, whole.num_rows, 200):
                 batch = whole.slice(begin, 200)
-                shingles, counts, bounds = text_shingles(batch.column(2))
-                rare = idf.value[(shingles % np.uint64(BUCKETS)).astype(np.int64)]
-                keys = [rare_shingles(shingles[i:j], counts[i:j] * rare[i:j], rare[i:j], threshold) for i, j in zip(bounds[:-1], bounds[1:])]
-                rows = pa.array(np.repeat(np.arange(len(batch)), [len(here) for here, _ in keys]))
-                columns = [pa.array(np.concatenate(side).view(np.int64)) for side in zip(*keys)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), *columns], names=schema.names)
+                shingles, counts, bounds = text_shingles(batch.column(1))
+                weights = _weigh(shingles, counts, idf.value)
+                short = [compact(shingles[i:j], weights[i:j]) for i, j in zip(bounds[:-1], bounds[1:])]
+                columns = [pa.array([x.tobytes() for x in side], pa.binary()) for side in zip(*short)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=schema.names)
 
     return texts.mapInArrow(run, schema)
 
 
-def _unlinked_pairs(keys: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of texts with a common key and different roots.
+def _unlinked_pairs(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts that share a bucket, have different roots and may be similar.
 
-    Roots are matched before their texts, so a large group of linked texts makes no pairs.
+    ``members`` has ``bucket``, ``content``, ``root`` and ``rare``; ``texts`` comes from
+    ``_compacted`` and has their ``bands``. In each bucket, the texts linked to its most typical one need no comparison
+    among themselves. All others are compared with them and with each other, in blocks of
+    bounded size. A pair is compared in the first bucket that both texts share.
     """
-    roots = keys.select("here", "there", "root").distinct()
-    other = roots.select(F.col("there").alias("here"), F.col("root").alias("other"))
-    met = roots.join(other, "here").where("root < other").select("here", "root", "other")
-    found = met.join(keys.select("here", "root", F.col("content").alias("a")), ["here", "root"])
-    return found.join(keys.select(F.col("there").alias("here"), F.col("root").alias("other"), F.col("content").alias("b")), ["here", "other"]).select("a", "b").distinct()
+    main = members.groupBy("bucket").agg(F.min_by("root", F.struct("rare", "content")).alias("main"))
+    known = members.join(main, "bucket").withColumn("apart", F.col("root") != F.col("main"))
+    blocks = known.groupBy("bucket").agg(*[F.ceil(F.count_if(side) / BLOCK_TEXTS).cast("int").alias(name) for side, name in ((F.col("apart"), "some"), (~F.col("apart"), "rest"))])
+    # Block (i, j) compares the i-th part of the others with their j-th one; (i, -j) with the j-th part of the linked ones.
+    placed = known.join(blocks, "bucket").withColumn("at", F.pmod(F.xxhash64("content"), F.when(F.col("apart"), F.col("some")).otherwise(F.col("rest"))).cast("int"))
+    pair = lambda i, j: F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"))
+    others = F.transform(F.sequence(F.lit(0), F.col("some") - 1), lambda x: pair(F.least("at", x), F.greatest("at", x)))
+    linked = F.transform(F.sequence(F.lit(1), F.col("rest")), lambda x: pair(F.col("at"), -x))
+    where = F.when(F.col("apart"), F.concat(others, linked)).otherwise(F.transform(F.sequence(F.lit(0), F.col("some") - 1), lambda x: pair(x, -F.col("at") - 1)))
+    dealt = placed.select("bucket", "content", "root", "apart", "at", F.explode(where).alias("block")).join(texts, "content")
+
+    def compare(table: pa.Table) -> pa.Table:
+        i, j = table["block"][0].as_py().values()
+        apart, at = table["apart"].to_numpy(), table["at"].to_numpy()
+        names, roots, shingles, weights = (table[name].to_pylist() for name in ("content", "root", "shingles", "weights"))
+        text = lambda x: (np.frombuffer(shingles[x], np.uint32), np.frombuffer(weights[x], np.float32))
+        sides = [np.flatnonzero(apart & (at == i)), np.flatnonzero(apart & (at == j) if j >= 0 else ~apart)]
+        bands = np.array(table["bands"].to_pylist())
+        own, kin = bands == table["bucket"][0].as_py(), np.unique(roots, return_inverse=True)[1]
+        left, right = sides
+
+        def asked(x: int) -> np.ndarray:
+            shared = bands[right] == bands[left[x]]
+            return own[left[x]][shared.argmax(axis=1)] & (kin[right] != kin[left[x]])
+
+        found = possible_pairs(*[[text(x) for x in side] for side in sides], threshold, asked) if len(left) and len(right) else ()
+        pairs = {tuple(sorted((names[left[x]], names[right[y]]))) for x, y in found}
+        return pa.table({side: pa.array(values, pa.binary()) for side, values in zip("ab", zip(*pairs) if pairs else ([], []))})
+
+    return dealt.groupBy("bucket", "block").applyInArrow(compare, "a binary, b binary").distinct()
 
 
 @in_small_batches
@@ -240,10 +277,12 @@ def classes(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text:
     idf = spark.sparkContext.broadcast(rarity(source))
     known = source.where("text is not null").withColumn("content", digest("text"))
     first = save(known.groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("n")), folder, "contents")
-    banded = save(_buckets(known.select("content", "text"), idf), folder, "bands").select("content", F.explode("bands").alias("bucket")).distinct()
-    # Each member meets two others; every bucket picks its own two, so that classes hang together.
-    chosen = F.struct(F.xxhash64("content", "bucket").alias("h"), "content")
-    ends = banded.groupBy("bucket").agg(F.min(chosen).alias("low"), F.max(chosen).alias("high")).where("low <> high")
+    bands = save(_buckets(known.select("content", "text"), idf), folder, "bands")
+    banded = bands.select("content", "rare", F.explode("bands").alias("bucket")).distinct()
+    # Each member meets two others. One has the most common shingles: copies of one original that
+    # differ in their own ways are all more similar to it than to each other. The other is picked at random.
+    typical, chance = F.struct("rare", "content"), F.struct(F.xxhash64("content", "bucket").alias("h"), "content")
+    ends = banded.groupBy("bucket").agg(F.min(typical).alias("low"), F.max(chance).alias("high"), F.min("content").alias("one"), F.max("content").alias("other")).where("one <> other")
     partners = banded.join(ends, "bucket").select(F.col("content").alias("a"), F.explode(F.array("low.content", "high.content")).alias("b"))
     pair = F.array_sort(F.array("a", "b"))
     pairs = save(partners.where("a <> b").select(pair[0].alias("a"), pair[1].alias("b")).distinct(), folder, "pairs")
@@ -258,16 +297,21 @@ def classes(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text:
     roots = components(links, folder).withColumnRenamed("node", "content")
 
     # Bucket members that were not compared with each other and are not linked through others.
-    apart = (banded.join(ends, "bucket").where("content <> low.content and content <> high.content").select("bucket", "content")
-             .join(roots, "content", "left").withColumn("root", F.coalesce("root", "content")))
-    mixed = apart.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
-    unmet = save(apart.join(mixed, "bucket", "left_semi").select("content", "root").distinct(), folder, "unmet")
-    keys = save(_rare_keys(spread(unmet.join(texts, "content")), idf, threshold), folder, "rare-shingles")
-    more = save(verified(save(_unlinked_pairs(keys).join(pairs, ["a", "b"], "left_anti"), folder, "more-pairs")), folder, "more-links")
-    if not more.isEmpty():
-        roots = components(links.union(more), os.path.join(folder, "all-links")).withColumnRenamed("node", "content")
+    rooted = (banded.join(ends, "bucket").where("content <> low.content and content <> high.content").select("bucket", "content", "rare")
+              .join(roots, "content", "left").withColumn("root", F.coalesce("root", "content")))
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("bucket")
+    unmet = save(rooted.join(mixed, "bucket"), folder, "unmet")
+    compacted = save(_compacted(spread(texts.join(unmet.select("content").distinct(), "content").select("content", "text")), idf), folder, "shingles")
+    compacted = compacted.join(bands.select("content", "bands").dropDuplicates(["content"]), "content")
+    more = save(verified(save(_unlinked_pairs(unmet, compacted, threshold).join(pairs, ["a", "b"], "left_anti"), folder, "more-pairs")), folder, "more-links")
 
     members = first.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
+    if not more.isEmpty():
+        root = lambda name: members.select(F.col("content").alias(name), F.col("root").alias(f"root_{name}"))
+        joined = more.join(root("a"), "a").join(root("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+        merged = components(joined, os.path.join(folder, "merged")).select(F.col("node").alias("root"), F.col("root").alias("merged"))
+        members = members.join(merged, "root", "left").withColumn("root", F.coalesce("merged", "root")).drop("merged")
+
     best = members.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "content")).alias("best"))
     return members.join(best, "root").select("content", "id", "n", F.col("best.id").alias("class_id"), F.col("best.content").alias("class_content"))
 

@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from tally.llm import line_dedup, minimal_hash, near_duplicates
+from tally.llm import components, line_dedup, minimal_hash, near_duplicates
 
 
 def test_minimal_hash_gives_every_key_a_slot_of_its_own():
@@ -80,17 +81,53 @@ def test_near_copies_from_a_common_template_share_a_class(spark):
     assert found == expected
 
 
-def test_similar_texts_have_a_rare_shingle_in_common():
+def test_no_similar_pair_is_ruled_out():
     draw = np.random.default_rng(3)
     every, rare = np.sort(draw.integers(0, 1 << 63, 400).astype(np.uint64)), draw.uniform(1, 4, 400).astype(np.float32)
-    met = 0
-    for _ in range(2000):
-        base, sides = draw.random(400) < 0.7, []
-        for part in draw.uniform(0, 0.25, 2):
-            kept = base & (draw.random(400) > part)
-            sides.append((every[kept], rare[kept] * draw.choice([1, 1, 1, 2], kept.sum()), rare[kept]))
-        if near_duplicates.similarity(*(side[:2] for side in sides)) >= 0.7:
-            (here, _), (_, there) = (near_duplicates.rare_shingles(*side, 0.7) for side in sides)
-            assert np.isin(here, there).any()
-            met += 1
-    assert met > 50
+    sides = ([], [])
+    for _ in range(300):
+        base = draw.random(400) < draw.choice([0.3, 0.7])
+        for side in sides:
+            kept = base & (draw.random(400) > draw.uniform(0, 0.25))
+            side.append((every[kept], rare[kept] * draw.choice([1, 1, 1, 2], kept.sum())))
+    possible = set(near_duplicates.possible_pairs(*[[near_duplicates.compact(*x) for x in side] for side in sides], 0.5))
+    similar = {(i, j) for i, a in enumerate(sides[0]) for j, b in enumerate(sides[1]) if near_duplicates.similarity(a, b) >= 0.5}
+    assert len(similar) > 50 and similar <= possible and len(possible - similar) < 10
+
+
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
+    """Made-up families around the threshold: with and without their original, with two to five words changed."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
+    monkeypatch.setattr(components, "HUB_EDGES", 5)
+    draw = random.Random(5)
+    words = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
+    texts = [" ".join(words(120)) for _ in range(300)]
+    for changes in (1, 2, 3, 3, 5):
+        base = words(150)
+        for copy in range(40):
+            own = list(base)
+            for at in draw.sample(range(150), changes if copy else changes % 2):
+                own[at] = words(1)[0]
+            texts.append(" ".join(own))
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    idf = near_duplicates.rarity(frame)
+    shingles, counts, bounds = near_duplicates.text_shingles(pa.array(texts))
+    weights = counts * idf[(shingles % np.uint64(near_duplicates.BUCKETS)).astype(np.int64)]
+    sets = [(shingles[i:j], weights[i:j]) for i, j in zip(bounds[:-1], bounds[1:])]
+    root = [*range(len(texts))]
+    for i in range(300, len(texts)):
+        for j in range(300, i):
+            if root[i] != root[j] and near_duplicates.similarity(sets[i], sets[j]) >= 0.8:
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = [new if x == old else x for x in root]
+    found = near_duplicates.near_duplicates(frame).collect()
+    assert {row["doc_id"]: row["class_id"] for row in found} == dict(enumerate(root))
+    assert 5 < len(set(root[300:])) < 150
+
+
+def test_components_of_chains_stars_and_loops(spark, monkeypatch):
+    monkeypatch.setattr(components, "HUB_EDGES", 3)
+    edges = [(i, i + 1) for i in range(100, 150)] + [(7, i) for i in range(8, 30)] + [(1, 1), (None, 5), (40, 41), (41, 40)]
+    found = components.components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted([(i, 100) for i in range(100, 151)] + [(i, 7) for i in range(7, 30)] + [(40, 40), (41, 40)])
+    assert components.components(spark.createDataFrame([], "a long, b long")).count() == 0

@@ -26,10 +26,17 @@ def test_words_encode_and_decode_as_the_library_does(word_vocabulary, library):
 def test_a_full_memory_changes_nothing(word_vocabulary):
     codec, texts = WordBpe(word_vocabulary), _random_texts()
     expected = codec.encode(texts)
-    codec.remembered, codec.lasting, codec.piece = 50, 10, 100
+    codec.remembered, codec.lasting, codec.piece = 5000, 10, 100
     assert codec.encode(texts) == expected
 
 
+def test_every_character_encodes_as_the_library_does(word_vocabulary, library):
+    texts = [f"{chr(i)}a1{chr(i)}" for i in range(1, 0x110000) if not 0xD800 <= i < 0xE000]
+    expected = library("word_bpe_49k.json").encode_batch(texts, add_special_tokens=False)
+    wrong = [text for text, ids, reference in zip(texts, WordBpe(word_vocabulary).encode(texts), expected) if np.frombuffer(ids, "<u4").tolist() != reference.ids]
+    assert not wrong
+
+
 def test_transducers_count_as_the_library_does(byte_vocabulary, library):
     texts = TEXTS + _random_texts()
     expected = [len(x.ids) for x in library("byte_bpe_50k.json").encode_batch(texts, add_special_tokens=False)]
