@@ -10,6 +10,7 @@ handled as stretches between single blanks, and each distinct stretch is encoded
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -19,6 +20,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -31,6 +33,10 @@ from tally.sources.store import output_folder, save
 
 BROADCAST_PAIRS = 2_000_000
 """Weights of the most common pairs, up to this number, go to all executors; rarer ones are joined."""
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+"""How byte-level vocabularies split a text before merging."""
+_TOGETHER = 500
+_BEYOND_LATIN = re.compile("[^\x00-\u024f]")
 _BORDER = re.compile(r"(?<=\S) (?=\S)")
 _PIECE = 1 << 21
 _OUTPUT_BYTES = 1 << 24
@@ -85,6 +91,11 @@ class PairedTokenizers:
         self.bytes_a = [bytes(byte.get(c, 0) for c in self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())]
         piece = self.b.id_to_piece
         self.bytes_b = [bytes([int(piece(i)[3:-1], 16)]) if self.b.is_byte(i) else piece(i).replace("▁", " ").encode() for i in range(self.b.vocab_size())]
+        # The same vocabulary in a faster library, for letters that all versions of Unicode know.
+        special = {*self.a.get_added_tokens_decoder()}
+        ranks = {spelled: i for i, spelled in enumerate(self.bytes_a) if i not in special}
+        self._fast_a = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._names = [*map(str, range(max(len(self.bytes_a), len(self.bytes_b))))]
         self.sizes_a, self.sizes_b = [*map(len, self.bytes_a)], [*map(len, self.bytes_b)]
         self.forget()
 
@@ -96,23 +107,53 @@ class PairedTokenizers:
         self._held = 0
 
     def _learn(self, stretches: list[str]) -> None:
-        coded = self.a.encode_batch_fast([f" {x}" for x in stretches], add_special_tokens=False)
-        for text, a, b in zip(stretches, (x.ids for x in coded), self.b.encode(stretches, num_threads=1)):
-            number = self.known[text] = len(self.groups)
-            if number == len(self.numbers):
-                self.numbers = np.concatenate([self.numbers, np.zeros_like(self.numbers)])
-            spelled = b" " + text.encode()
-            if b"".join([self.bytes_a[x] for x in a]) != spelled or b"".join([self.bytes_b[x] for x in b]) != spelled:
-                self.numbers[number] = -1
-                self.groups.append("")
-                self.links.append(())
-                continue
-            groups = [*token_groups(a, b, self.sizes_a, self.sizes_b)]
-            links = [x << 32 | y for one, other in groups for x, y in group_links(one, other, self.sizes_a, self.sizes_b)]
-            self.numbers[number] = len(a), len(b), len(groups), len(links)
-            self.groups.append(";".join([f"{','.join(map(str, one))}|{','.join(map(str, other))}" for one, other in groups]))
-            self.links.append(tuple(links))
-            self._held += len(text)
+        far = [bool(_BEYOND_LATIN.search(x)) for x in stretches]
+        for wanted in (False, True):
+            some = [x for x, is_far in zip(stretches, far) if is_far == wanted]
+            for begin in range(0, len(some), _TOGETHER):
+                self._learn_together(some[begin:begin + _TOGETHER], wanted)
+
+    def _learn_together(self, stretches: list[str], far: bool) -> None:
+        """Encode and align stretches as one text. If its tokens don't spell it, look for the culprits."""
+        text = " ".join(stretches)
+        a = self.a.encode(f" {text}", add_special_tokens=False).ids if far else self._fast_a.encode_ordinary(f" {text}")
+        b = self.b.encode(text)
+        spelled = f" {text}".encode()
+        if b"".join([self.bytes_a[x] for x in a]) != spelled or b"".join([self.bytes_b[x] for x in b]) != spelled:
+            if len(stretches) > 1:
+                middle = len(stretches) // 2
+                self._learn_together(stretches[:middle], far)
+                self._learn_together(stretches[middle:], far)
+            else:
+                self._remember(text, (-1, -1, -1, -1), "", ())
+            return
+        groups = token_groups(a, b, self.sizes_a, self.sizes_b)
+        sizes_a, sizes_b, names = self.sizes_a, self.sizes_b, self._names
+        for stretch in stretches:
+            left, n_a, n_b, texts, links = 1 + len(stretch.encode()), 0, 0, [], []
+            while left:
+                one, other = next(groups)
+                n_a += len(one)
+                n_b += len(other)
+                if len(one) == len(other) == 1:
+                    x, y = one[0], other[0]
+                    left -= sizes_a[x]
+                    texts.append(f"{x}|{y}")
+                    links.append(x << 32 | y)
+                    continue
+                left -= sum([sizes_a[x] for x in one])
+                texts.append(f"{','.join([names[x] for x in one])}|{','.join([names[y] for y in other])}")
+                links += [x << 32 | y for x, y in group_links(one, other, sizes_a, sizes_b)]
+            self._remember(stretch, (n_a, n_b, len(texts), len(links)), ";".join(texts), tuple(links))
+
+    def _remember(self, stretch: str, numbers: tuple[int, ...], groups: str, links: tuple[int, ...]) -> None:
+        number = self.known[stretch] = len(self.groups)
+        if number == len(self.numbers):
+            self.numbers = np.concatenate([self.numbers, np.zeros_like(self.numbers)])
+        self.numbers[number] = numbers
+        self.groups.append(groups)
+        self.links.append(links)
+        self._held += len(stretch)
 
     def read(self, text: str) -> Iterator[list[int]]:
         """Numbers of a text's stretches, in parts of bounded length.
@@ -135,8 +176,14 @@ class PairedTokenizers:
 
 @lru_cache(maxsize=1)
 def load(byte_vocabulary: bytes, piece_model: bytes) -> PairedTokenizers:
-    """The two tokenizers; one pair per Python worker."""
-    return PairedTokenizers(byte_vocabulary, piece_model)
+    """The two tokenizers; one pair per Python worker.
+
+    Aligning makes many short lists but no cycles, so the garbage collector may run less often.
+    """
+    coder = PairedTokenizers(byte_vocabulary, piece_model)
+    gc.freeze()
+    gc.set_threshold(200_000, 50, 1000)
+    return coder
 
 
 def pair_counts(texts: DataFrame, models: Broadcast) -> DataFrame:
