@@ -14,6 +14,7 @@ MONEY_LIMIT = 10 ** 16
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _ZERO_NUMBER = r"^[+-]?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)?$"
+_LONG_FRACTION = r"(\.[0-9]{17})[0-9]*[1-9][0-9]*$"
 # Stored journal amounts after the '$' and the thousands commas are dropped.
 _PLAIN_CENTS = r"^[0-9]+(\.[0-9]{1,2})?$"
 # Transaction types that add to a balance; every other type subtracts.
@@ -31,6 +32,8 @@ def parse_request_amount(c) -> Column:
     Parsing goes through a wide decimal so the half-even rounding happens once.
     """
     text = jvm_trim(_col(c))
+    # Digits beyond the decimal's scale only matter if one of them isn't zero; then the last place says so.
+    text = F.regexp_replace(text, _LONG_FRACTION, "$11")
     wide = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("decimal(38,18)"))
     cents = F.bround(F.abs(wide), 2)
     # A zero with any exponent is zero, even where the exponent overflows the cast.

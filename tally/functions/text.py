@@ -33,8 +33,13 @@ def digest(c) -> Column:
 
 
 def tokens(c) -> Column:
-    """Lower-cased tokens of a text; an empty array for blank text, NULL for NULL."""
-    return F.regexp_extract_all(F.lower(_col(c)), F.lit(TOKEN_PATTERN), 0)
+    """Lower-cased tokens of a text; an empty array for blank text, NULL for NULL.
+
+    Lower-casing comes last: it turns some letters into two characters, the second of
+    which is no letter and would cut the token.
+    """
+    runs = F.array_join(F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0), " ")
+    return F.filter(F.split(F.lower(runs), " "), lambda token: token != "")
 
 
 def phrase_key(c) -> Column:

@@ -158,7 +158,9 @@ def apply_command_batch(users: DataFrame, commands: DataFrame) -> tuple[DataFram
     """One mixed batch of register, delete, change_password and rename commands.
 
     Every command is judged against the directory before the batch, by the rules of
-    its own kind. Returns (statuses, rewritten users): statuses has one row per
+    its own kind. If a registration and a rename would take the same free name, the one
+    with the lower seq gets it and the other is a conflict (a new id given to it stays
+    unused). Returns (statuses, rewritten users): statuses has one row per
     command with seq, command, status and the user concerned (the new id, the
     deleted target, or the acting user); other commands are reported 'ignored'.
     """
@@ -166,6 +168,13 @@ def apply_command_batch(users: DataFrame, commands: DataFrame) -> tuple[DataFram
     dele, _ = soft_delete_users(users, commands)
     pwd, _ = change_passwords(users, commands)
     ren, _ = rename_users(users, commands)
+    taken = lambda some, name: some.where(F.col("status") == "ok").select(F.col("username").alias("_taken"), F.col("seq").alias(name))
+    both = taken(reg, "_registered").join(taken(ren, "_renamed"), "_taken")
+    late = both.select(F.greatest("_registered", "_renamed").alias("seq"), F.lit(True).alias("_late"))
+    lose = lambda some: (some.join(late, "seq", "left")
+                         .withColumn("status", F.when(F.col("_late"), F.lit("conflict")).otherwise(F.col("status"))).drop("_late"))
+    reg, ren = lose(reg).withColumn("user_id", F.when(F.col("status") == "ok", F.col("user_id"))), lose(ren)
+    new_users = new_users.join(reg.where(F.col("status") == "ok").select("user_id"), "user_id", "left_semi").select(*USER_COLUMNS)
     statuses = (reg.select("seq", F.lit("register").alias("command"), "status", "user_id")
                 .unionByName(dele.select("seq", F.lit("delete").alias("command"), "status",
                                          F.col("target_id").alias("user_id")))

@@ -13,8 +13,10 @@ later requests. :func:`settle_requests` therefore iterates:
    unchanged; only the receivers of transfers that flipped need a new fold.
 
 A decision depends only on earlier decisions, so each round fixes at least the
-earliest wrong one; the fixed point is the serial result. Only long chains of transfers
-funding each other need many rounds. Each round's fold output is checkpointed to cut
+earliest wrong one; the fixed point is the serial result. Long chains of transfers that
+fund each other would need a round per link. After a few rounds, the accounts that can
+still change are therefore split into groups that no transfer connects, and each group is
+settled in one pass in serial order. Each round's fold output is checkpointed to cut
 lineage.
 """
 
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.money import MONEY, parse_account_number, parse_request_amount
 from tally.functions.text import jvm_trim
+from tally.operators.components import components
 from tally.operators.ordinals import BROADCAST_ROW_LIMIT, dedupe_by, latest_per_key
 
 KINDS = ("deposit", "withdraw", "transfer")
@@ -38,6 +41,9 @@ KINDS = ("deposit", "withdraw", "transfer")
 OPEN, CREDIT, GUARDED_DEBIT = 0, 1, 2
 _LONG_MIN = -(1 << 63)
 
+# Rounds in which all accounts are folded at once, before the rest is settled group by group.
+PARALLEL_ROUNDS = 6
+
 # peer is the receiving user of a transfer's debit; fold decisions carry it and the
 # amount along, so the next round's credits need no join back to the requests.
 FOLD_SCHEMA = "user_id bigint, seq bigint, accepted boolean, balance_cents bigint, peer bigint, cents bigint"
@@ -165,6 +171,60 @@ def fold_events(events: DataFrame) -> DataFrame:
     return ordered.mapInPandas(_fold_accounts, FOLD_SCHEMA)
 
 
+def _settle_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Settle groups of accounts one request after the other.
+
+    Events are sorted by (group, seq, leg). Only the balances of one group are kept.
+    ``pays`` marks transfers whose credit is made here, at once; credits of earlier ones are
+    events of their own.
+    """
+    current, balances = None, {}
+    for pdf in batches:
+        users, ops, cents, peers, pays = (pdf[c].tolist() for c in ("user_id", "op", "cents", "peer", "pays"))
+        accepted = [True] * len(pdf)
+        for i, group in enumerate(pdf["root"].tolist()):
+            if group != current:
+                if balances:
+                    yield _balance_rows([*balances], [*balances.values()])
+                current, balances = group, {}
+            user = users[i]
+            if ops[i] == OPEN:
+                balances[user] = cents[i]
+            elif ops[i] == CREDIT:
+                balances[user] += cents[i]
+            elif balances[user] >= cents[i]:
+                balances[user] -= cents[i]
+                if pays[i]:
+                    balances[int(peers[i])] += cents[i]
+            else:
+                accepted[i] = False
+        debit = pdf["op"].to_numpy() == GUARDED_DEBIT
+        if debit.any():
+            decided = pdf.loc[debit, ["user_id", "seq", "peer", "cents"]].astype("Int64")
+            yield decided.assign(accepted=pd.array(np.array(accepted)[debit], dtype="boolean"),
+                                 balance_cents=pd.array([None] * len(decided), dtype="Int64"))[[*_balance_rows([], []).columns]]
+    if balances:
+        yield _balance_rows([*balances], [*balances.values()])
+
+
+def _finish_groups(base_events: DataFrame, folded: DataFrame, accepted: DataFrame, flipped: DataFrame, first: int) -> DataFrame:
+    """The final fold, given that only transfers from seq ``first`` on may still change.
+
+    Transfers from then on connect accounts. Groups with an account in ``flipped`` are
+    settled anew, in order; all other accounts keep their fold.
+    """
+    later = base_events.where(F.col("peer").isNotNull() & (F.col("seq") >= first))
+    known = components(later.select(F.col("user_id").alias("a"), F.col("peer").alias("b"))).select(F.col("node").alias("user_id"), "root")
+    alone = flipped.join(known, "user_id", "left_anti").select("user_id", F.col("user_id").alias("root"))
+    open_groups = flipped.join(known, "user_id").select("root").distinct()
+    groups = known.join(open_groups, "root").select("user_id", "root").union(alone).checkpoint(eager=True)
+    events = base_events.unionByName(_credit_events(accepted.where(F.col("seq") < first))).join(groups, "user_id")
+    n = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (events.withColumn("pays", F.col("peer").isNotNull() & (F.col("seq") >= first))
+               .repartition(n, "root").sortWithinPartitions("root", "seq", "leg"))
+    return folded.join(groups, "user_id", "left_anti").unionByName(ordered.mapInPandas(_settle_in_order, FOLD_SCHEMA)).checkpoint(eager=True)
+
+
 def _opening_events(accounts: DataFrame) -> DataFrame:
     return accounts.select("user_id", F.lit(_LONG_MIN).alias("seq"), F.lit(0).alias("leg"),
                            F.lit(OPEN).alias("op"), _cents("balance").alias("cents"),
@@ -242,15 +302,19 @@ def settle_cleaned(cleaned: DataFrame, accounts: DataFrame) -> Settlement:
     rounds, partitions = 1, folded.rdd.getNumPartitions()
     while True:
         accepted = folded.where(F.col("accepted") & F.col("peer").isNotNull()).select("seq", "peer", "cents")
-        flipped = (assumed.select("seq", F.col("peer").alias("_before"))
+        changes = (assumed.select("seq", F.col("peer").alias("_before"))
                    .join(accepted.select("seq", F.col("peer").alias("_after")), "seq", "full_outer")
                    .where(F.col("_before").isNull() | F.col("_after").isNull())
-                   .select(F.coalesce("_before", "_after").alias("user_id"))
-                   .distinct().checkpoint(eager=True))
-        changed = flipped.count()
+                   .groupBy(F.coalesce("_before", "_after").alias("user_id")).agg(F.min("seq").alias("first"))
+                   .checkpoint(eager=True))
+        changed, first = changes.agg(F.count("*"), F.min("first")).first()
         if changed == 0:
             break
         rounds += 1
+        flipped = changes.select("user_id")
+        if rounds > PARALLEL_ROUNDS:
+            folded = _finish_groups(base_events, folded, accepted, flipped, first)
+            break
         assumed = accepted
         dirty = F.broadcast(flipped) if changed <= BROADCAST_ROW_LIMIT else flipped
         events = base_events.join(dirty, "user_id", "left_semi").unionByName(

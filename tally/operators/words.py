@@ -95,7 +95,7 @@ def query_frequency(words: DataFrame) -> DataFrame:
                            (F.col("saves") == lo).alias("least"))
 
 
-# Words saved at most this often get an exact distinct count; above it the
+# Words with at most about this many savers get an exact distinct count; above it the
 # HyperLogLog++ estimate's 2% standard error keeps it well inside 10%.
 EXACT_SAVERS_UP_TO = 1000
 
@@ -105,15 +105,14 @@ def approx_query_frequency(words: DataFrame, relative_error: float = 0.02,
     """Exact saves and an estimate of distinct savers per word, within 10% on every row.
 
     A sketch's absolute error matters most for small counts (one register collision
-    turns 5 savers into 4), so the long tail of rarely saved words is counted exactly;
-    those groups are small by construction. Heavily saved words, which hold most rows
-    and would make exact distinct counting skewed, get a HyperLogLog++ estimate that
-    is reduced inside every task before the shuffle.
+    turns 5 savers into 4), so words with few savers are counted exactly, however often
+    they were saved; repeated saves are dropped inside every task before the shuffle.
+    Words with many savers keep their HyperLogLog++ estimate.
     """
     per_word = words.groupBy("word").agg(
         F.count(F.lit(1)).alias("saves"),
         F.approx_count_distinct("user_id", relative_error).alias("_estimate"))
-    tail = per_word.where(F.col("saves") <= exact_up_to).select("word")
+    tail = per_word.where(F.col("_estimate") <= exact_up_to).select("word")
     exact = (words.join(tail, "word", "left_semi").groupBy("word")
              .agg(F.count_distinct("user_id").alias("_exact")))
     return per_word.join(exact, "word", "left").select(

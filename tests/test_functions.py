@@ -92,3 +92,21 @@ def test_request_amounts_match_decimal_rounding(spark):
         assert got == [expected(v) for v in values]
 
     check()
+
+
+def test_tokens_are_cut_before_lower_casing(spark):
+    assert _one(spark, ["İstanbul, ISTANBUL", "...", "", None], tokens) == [["i̇stanbul", "istanbul"], [], [], None]
+
+
+def test_long_fractions_round_once(spark):
+    values = ["0.0149999999999999999999", "0.0150000000000000000001", "0.02500000000000000000000", "0.0250000000000000000001"]
+    assert _one(spark, values, parse_request_amount) == [Decimal("0.01"), Decimal("0.02"), Decimal("0.02"), Decimal("0.03")]
+
+
+def test_reply_bodies_that_are_not_one_object(spark):
+    """Made-up bodies: white space around the object, text after it, and fields of other types."""
+    bodies = ['\n\t {"status": "ok", "totalResults": 5} \n', '{"status": "ok", "totalResults": 5} trailing', '{"status": "ok"}, {"status": "ok"}',
+              '{"status": 7, "code": true}', '[{"status": "ok", "totalResults": 5}]', "<html>", "", None, '{"totalResults": 5, "status": "ok", "articles": [{"a": 1}]}']
+    found = _one(spark, bodies, reply_fields)
+    assert [(x["status"], x["hit_count"]) for x in found] == [("ok", 5), (None, None), (None, None), (None, None), (None, None), (None, None), (None, None), (None, None), ("ok", 5)]
+    assert found[3]["error_code"] is None

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pandas as pd
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -70,15 +71,16 @@ def test_chained_transfers_need_several_rounds(spark):
     assert {r.status for r in settled.requests.collect()} == {"insufficient_funds"}
 
 
-def test_long_chains_are_settled_to_the_end(spark):
-    accounts = [(u, 100000 + u, "0.00") for u in range(1, 68)]
-    requests = [(u, u, "transfer", "10", str(100001 + u)) for u in range(1, 67)]
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "1")  # many short rounds
-    try:
-        assert _check_against_serial(spark, requests, accounts).rounds > 64
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+@pytest.mark.parametrize("first_balance", ["0.00", "10.00"])
+def test_long_chains_take_few_rounds(spark, first_balance):
+    n = 10_000
+    accounts = [(u, 100000 + u, first_balance if u == 1 else "0.00") for u in range(1, n + 2)]
+    requests = [(10 * u, u, "transfer", "10", str(100001 + u)) for u in range(1, n + 1)]
+    # A second group that is settled early, and requests in between that use up some links' money.
+    accounts += [(50_000, 150_000, "5.00"), (50_001, 150_001, "0.00")]
+    requests += [(1, 50_000, "transfer", "5", "150001"), (2, 50_001, "withdraw", "5", None), (10 * n - 5005, n - 500, "withdraw", "3", None),
+                 (10 * n + 1, n + 1, "deposit", "1", None)]
+    assert _check_against_serial(spark, requests, accounts).rounds < 10
 
 
 def test_whole_tables_against_serial_loop(spark, sf0001, odd_dir):

@@ -124,3 +124,14 @@ def test_delete_password_and_rename(spark):
     renamed = after.where("user_id = 3").first()
     assert (renamed.username, renamed.password_hash) == ("bobby", h("bobpw"))
     assert after.where("user_id = 4").first().deleted is True
+
+
+def test_a_registration_and_a_rename_cannot_take_the_same_name(spark):
+    """Made-up users and secrets."""
+    digest = hashlib.sha256(b"pw").hexdigest()
+    users = spark.createDataFrame([(1, "ann", digest, False, False), (2, "bob", digest, False, False)], "user_id long, username string, password_hash string, admin boolean, deleted boolean")
+    rows = [(1, 1, "rename", "eve", "pw"), (2, None, "register", "Eve", "x"), (3, None, "register", "zoe", "x"), (4, 2, "rename", "zoe", "pw"), (5, None, "register", "kim", "x")]
+    commands = spark.createDataFrame([(*r, None, None) for r in rows], "seq long, actor_id long, command string, username string, secret string, new_secret string, admin boolean")
+    statuses, after = directory.apply_command_batch(users, commands)
+    assert {r["seq"]: r["status"] for r in statuses.collect()} == {1: "ok", 2: "conflict", 3: "ok", 4: "conflict", 5: "ok"}
+    assert sorted(r["username"] for r in after.collect()) == ["bob", "eve", "kim", "zoe"]

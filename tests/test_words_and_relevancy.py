@@ -85,3 +85,11 @@ def test_long_phrases_are_verified_in_full(spark):
                for r in relevancy.monthly_relevancy(articles, terms).collect()}
     assert monthly[("the quick brown fox jumps over", "2024-01-01")] == 1
     assert ("fox jumps over the lazy cat", "2024-01-01") not in monthly
+
+
+def test_estimates_of_few_savers_are_exact(spark):
+    """Words saved very often by five users each."""
+    saves = spark.range(300 * 1100).selectExpr("id as word_id", "id % 5 as user_id", "concat('w', id % 300) as word", "1L as hit_count")
+    expected = words.query_frequency(saves).select("word", "users").collect()
+    found = {r["word"]: r["users_estimate"] for r in words.approx_query_frequency(saves).collect()}
+    assert found == {r["word"]: float(r["users"]) for r in expected}
