@@ -44,7 +44,10 @@ def statistics(column: pa.Array) -> np.ndarray:
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the array column ``statistics``."""
+    """``docs`` with the array column ``statistics``; zeros for null and empty texts.
+
+    A column of that name is replaced.
+    """
 
     def compute(batch: pa.RecordBatch) -> list:
         rows = [statistics(batch.column(text).slice(i, 1000)) for i in range(0, batch.num_rows, 1000)]
@@ -69,7 +72,7 @@ def fit_quality(measured: DataFrame, label: str = "quality", sample: int = SAMPL
 
 
 def score_quality(measured: DataFrame, model: BoostedTrees) -> DataFrame:
-    """``measured`` with ``score``, the probability of label 1."""
+    """``measured`` with ``score``, the probability of label 1; a column of that name is replaced."""
     shared = measured.sparkSession.sparkContext.broadcast(model)
 
     def compute(batch: pa.RecordBatch) -> list:
@@ -77,3 +80,18 @@ def score_quality(measured: DataFrame, model: BoostedTrees) -> DataFrame:
         return [pa.array(shared.value.score(flat.reshape(batch.num_rows, -1) if batch.num_rows else np.zeros((0, 1))))]
 
     return append_columns(measured, [StructField("score", DoubleType())], compute)
+
+
+def judge(docs: DataFrame, model: BoostedTrees, text: str = "text") -> DataFrame:
+    """``docs`` with ``score``, measuring and scoring each text in one go.
+
+    Null and empty texts have a score too; repeated rows share theirs. A column named
+    ``score`` is replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def compute(batch: pa.RecordBatch) -> list:
+        scores = [shared.value.score(statistics(batch.column(text).slice(i, 1000))) for i in range(0, batch.num_rows, 1000)]
+        return [pa.array(np.concatenate(scores) if scores else np.zeros(0))]
+
+    return append_columns(docs, [StructField("score", DoubleType())], compute)
