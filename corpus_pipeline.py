@@ -40,7 +40,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if labels.where("quality is not null").where(~jobs.held_out(4, 2)).join(docs, "doc_id", "left_semi").isEmpty():
         return docs
     measured = save(quality.measure(docs.select("doc_id", "text")).drop("text"), output_folder(spark, "quality", None), "statistics")
-    scored = quality.score_quality(quality.measure(_pack(docs)), jobs.quality_model(measured, labels))
+    scored = quality.judge(_pack(docs), jobs.quality_model(measured, labels))
     return _unpack(scored.where(F.col("score") >= jobs.QUALITY_THRESHOLD), docs)
 
 
