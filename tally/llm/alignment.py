@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import gc
 import os
+import pickle
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -25,6 +26,7 @@ import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from tally.llm.bpe import byte_symbols
 from tally.llm.textbatch import in_small_batches
@@ -106,6 +108,19 @@ class PairedTokenizers:
         self.links: list[tuple[int, ...]] = []
         self._held = 0
 
+    @property
+    def full(self) -> bool:
+        """Whether it is time to ``forget``, which ends what the numbers given so far mean."""
+        return self._held > self.remembered
+
+    def pack(self, read: list[tuple[int, list[int]]]) -> tuple:
+        """What was read, as (row, numbers of stretches), with all there is to know about those stretches."""
+        numbers = np.fromiter((x for _, part in read for x in part), np.int64)
+        own, numbers = np.unique(numbers, return_inverse=True)
+        links = [self.links[i] for i in own]
+        return ([row for row, _ in read], [len(part) for _, part in read], numbers.astype(np.uint32), self.numbers[own],
+                "\n".join([self.groups[i] for i in own]), np.fromiter((x for some in links for x in some), np.int64))
+
     def _learn(self, stretches: list[str]) -> None:
         far = [bool(_BEYOND_LATIN.search(x)) for x in stretches]
         for wanted in (False, True):
@@ -156,17 +171,12 @@ class PairedTokenizers:
         self._held += len(stretch)
 
     def read(self, text: str) -> Iterator[list[int]]:
-        """Numbers of a text's stretches, in parts of bounded length.
-
-        Numbers of one part may mean other stretches in the next one.
-        """
+        """Numbers of a text's stretches, in parts of bounded length. Between parts, the caller may ``forget``."""
         begin = 0
         while begin < len(text):
             border = _BORDER.search(text, begin + _PIECE) if len(text) - begin > _PIECE else None
             end = border.start() if border else len(text)
             stretches = _BORDER.split(text[begin:end])
-            if self._held > self.remembered:
-                self.forget()
             new = [*{x for x in stretches if x not in self.known}]
             if new:
                 self._learn(new)
@@ -186,26 +196,52 @@ def load(byte_vocabulary: bytes, piece_model: bytes) -> PairedTokenizers:
     return coder
 
 
-def pair_counts(texts: DataFrame, models: Broadcast) -> DataFrame:
-    """How many rows of a one-column table of texts have each linked pair: (``pair``, ``n``)."""
+def _encode(texts: list[str | None], coder: PairedTokenizers) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+    """All texts packed, and how many of them have each linked pair."""
+    packed, read, found = [], [], []
+    for row, text in enumerate(texts):
+        pairs, spelled = set(), True
+        for part in coder.read(text or ""):
+            own = set(part)
+            spelled = spelled and coder.numbers[[*own], 0].min() >= 0
+            pairs.update(*[coder.links[i] for i in own])
+            read.append((row, part))
+            if coder.full:
+                packed.append(coder.pack(read))
+                read = []
+                coder.forget()
+        if spelled:
+            found.append(np.fromiter(pairs, np.int64, len(pairs)))
+    if read:
+        packed.append(coder.pack(read))
+    return packed, *np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+
+
+def encode_texts(texts: DataFrame, models: Broadcast) -> DataFrame:
+    """Batches of (``key``, ``text``), encoded and aligned: ``keys``, ``data``, and the counts of linked pairs."""
+    key = texts.schema["key"].dataType
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = load(*models.value)
         for batch in batches:
-            found = []
-            for text in filter(None, batch.column(0).to_pylist()):
-                pairs, spelled = set(), True
-                for part in coder.read(text):
-                    own = set(part)
-                    spelled = spelled and coder.numbers[[*own], 0].min() >= 0
-                    pairs.update(*[coder.links[i] for i in own])
-                if spelled:
-                    found.append(np.fromiter(pairs, np.int64, len(pairs)))
-            if found:
-                pairs, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
-
-    return texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+            packed, pairs, n = _encode(batch.column(1).to_pylist(), coder)
+            keys = pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch.column(0))
+            yield pa.RecordBatch.from_arrays([keys, *[pa.array([x], pa.binary()) for x in (pickle.dumps(packed, 5), pairs.tobytes(), n.astype(np.int64).tobytes())]],
+                                             names=["keys", "data", "pairs", "n"])
+
+    schema = StructType([StructField("keys", ArrayType(key)), *[StructField(name, BinaryType()) for name in ("data", "pairs", "n")]])
+    return texts.mapInArrow(run, schema)
+
+
+def pair_counts(encoded: DataFrame) -> DataFrame:
+    """How many rows have each linked pair: (``pair``, ``n``)."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pairs, n in zip(*[column.to_pylist() for column in batch.columns]):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(x, np.int64)) for x in (pairs, n)], names=["pair", "n"])
+
+    return encoded.select("pairs", "n").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 class _Weights:
@@ -223,26 +259,43 @@ class _Weights:
         return np.where(self.pairs[at] == pairs, self.weights[at], 0)
 
 
-def _align_text(coder: PairedTokenizers, weights: _Weights, text: str | None) -> tuple[list[int], str, dict[int, int]]:
-    """(tokens of both sides, groups, links, best links, sum of weights), groups, and pairs without a weight."""
-    numbers, groups, rest = np.zeros(6, np.int64), [], {}
-    for part in coder.read(text or ""):
-        own, times = np.unique(part, return_counts=True)
-        rows = coder.numbers[own]
-        if rows[:, 0].min() < 0:
-            return [0] * 6, "", {}
-        numbers[:4] += times @ rows
-        links = [coder.links[i] for i in own]
-        sizes = rows[:, 3]
-        pairs = np.fromiter((x for some in links for x in some), np.int64, int(sizes.sum()))
-        times = np.repeat(times, sizes)
+class _Aligned:
+    """One text's (tokens of both sides, groups, links, best links, sum of weights), groups, and pairs without a weight."""
+
+    def __init__(self) -> None:
+        self.numbers, self.groups, self.rest, self.spelled = np.zeros(6, np.int64), [], {}, True
+
+    def result(self) -> tuple[list[int], str, dict[int, int]]:
+        return (self.numbers.tolist(), ";".join(self.groups), self.rest) if self.spelled else ([0] * 6, "", {})
+
+
+def _weigh_texts(n: int, packed: list[tuple], weights: _Weights) -> Iterator[tuple[list[int], str, dict[int, int]]]:
+    """The aligned texts of one packed batch of ``n``, in order."""
+    current, at = _Aligned(), 0
+    for rows, lengths, numbers, known, groups, pairs in packed:
+        groups, spelled = groups.split("\n"), known[:, 0] >= 0
+        ends = np.cumsum(np.maximum(known[:, 3], 0))
         weight = weights.of(pairs)
-        numbers[4] += times[(weight > 0) & (weight == weights.best[pairs >> 32])].sum()
-        numbers[5] += times @ weight
-        for i in np.flatnonzero(weight == 0).tolist():
-            rest[int(pairs[i])] = rest.get(int(pairs[i]), 0) + int(times[i])
-        groups.append(";".join(map(coder.groups.__getitem__, part)))
-    return numbers.tolist(), ";".join(groups), rest
+        total = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0)
+        known = np.column_stack([known, total((weight > 0) & (weight == weights.best[pairs >> 32])), total(weight)])
+        rare = total(weight == 0)
+        begin = 0
+        for row, length in zip(rows, lengths):
+            while at < row:
+                yield current.result()
+                current, at = _Aligned(), at + 1
+            own = numbers[begin:begin + length]
+            begin += length
+            current.spelled &= bool(spelled[own].all())
+            current.numbers += known[own].sum(axis=0)
+            current.groups.append(";".join([groups[i] for i in own.tolist()]))
+            for i in own[rare[own] > 0].tolist():
+                some = slice(ends[i - 1] if i else 0, ends[i])
+                for pair in pairs[some][weight[some] == 0].tolist():
+                    current.rest[pair] = current.rest.get(pair, 0) + 1
+    while at < n:
+        yield current.result()
+        current, at = _Aligned(), at + 1
 
 
 @in_small_batches
@@ -263,7 +316,8 @@ def align(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes, key: str
     folder = output_folder(spark, "alignment", work_dir)
     source = spread(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
     models = spark.sparkContext.broadcast((byte_vocabulary, piece_model))
-    counts = save(pair_counts(source.select("text"), models), folder, "pairs")
+    encoded = save(encode_texts(source, models), folder, "encoded")
+    counts = save(pair_counts(encoded), folder, "pairs")
     best = counts.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("n").alias("best"))
     highest = best.toPandas()  # at most a row for each id of the vocabulary
     most = np.zeros(1 + int(highest["a"].max()) if len(highest) else 1, np.int64)
@@ -274,21 +328,21 @@ def align(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes, key: str
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = load(*models.value)
         for batch in batches:
-            begin, held, rows = 0, 0, []
-            for end, value in enumerate(batch.column(1), 1):
-                rows.append(_align_text(coder, weights.value, value.as_py()))
-                held += len(rows[-1][1])
-                if held > _OUTPUT_BYTES or end == len(batch):
-                    numbers, groups, rest = zip(*rows)
-                    columns = [pa.array(x, pa.int64()) for x in zip(*numbers)]
-                    left = pa.array([[*x.items()] for x in rest], pa.map_(pa.int64(), pa.int64()))
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), *columns, pa.array(groups), left], names=["key", *names, "groups", "rest"])
-                    begin, held, rows = end, 0, []
+            for keys, data in zip(batch.column(0), batch.column(1)):
+                begin, held, rows = 0, 0, []
+                for end, aligned in enumerate(_weigh_texts(len(keys), pickle.loads(data.as_py()), weights.value), 1):
+                    rows.append(aligned)
+                    held += len(aligned[1])
+                    if held > _OUTPUT_BYTES or end == len(keys):
+                        numbers, groups, rest = zip(*rows)
+                        columns = [pa.array(x, pa.int64()) for x in zip(*numbers)]
+                        left = pa.array([[*x.items()] for x in rest], pa.map_(pa.int64(), pa.int64()))
+                        yield pa.RecordBatch.from_arrays([keys.values.slice(begin, end - begin), *columns, pa.array(groups), left], names=["key", *names, "groups", "rest"])
+                        begin, held, rows = end, 0, []
 
     kind = source.schema["key"].dataType.simpleString()
-    aligned = source.mapInArrow(run, f"key {kind}, {', '.join(f'{name} long' for name in names)}, groups string, rest map<long, long>")
+    aligned = encoded.select("keys", "data").mapInArrow(run, f"key {kind}, {', '.join(f'{name} long' for name in names)}, groups string, rest map<long, long>")
     if not complete:
         aligned = _add_rare(save(aligned.withColumn("row", F.monotonically_increasing_id()), folder, "aligned"), counts, best)
     return aligned.select(F.col("key").alias(key), *names, "groups")

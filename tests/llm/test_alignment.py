@@ -1,6 +1,7 @@
 import os
 from collections import Counter
 
+import numpy as np
 import sentencepiece
 
 from tally.llm import alignment, jobs
@@ -59,10 +60,12 @@ def test_no_documents(no_docs):
     assert alignment.align(no_docs, jobs.vocabulary(jobs.BYTE_VOCABULARY), jobs.vocabulary(jobs.PIECE_MODEL)).count() == 0
 
 
-def test_texts_are_read_in_parts(monkeypatch):
+def test_a_full_memory_changes_nothing(monkeypatch):
     coder = alignment.load(jobs.vocabulary(jobs.BYTE_VOCABULARY), jobs.vocabulary(jobs.PIECE_MODEL))
-    text = "one two  three four " * 20
-    whole = ";".join(coder.groups[i] for part in coder.read(text) for i in part)
+    texts = [None, "one two  three four " * 20, "", "a▁b and more", "four three", ""]
+    weights = alignment._Weights(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(60_000, np.int64))
+    read = lambda: [*alignment._weigh_texts(len(texts), alignment._encode(texts, coder)[0], weights)]
+    whole = read()
     monkeypatch.setattr(alignment, "_PIECE", 30)
     monkeypatch.setattr(coder, "remembered", 5)
-    assert ";".join(coder.groups[i] for part in coder.read(text) for i in part) == whole
+    assert read() == whole and whole[1][0][0] > 80 and whole[3][1] == ""
