@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import accounts, journal, ledger, replay
-from tally.sources import store
+from tally.sources import catalog, store
 from tally.sources.tables import read_table
 
 
@@ -111,8 +111,6 @@ def settle_and_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
                                               settlement.balances.withColumn("seq", F.lit(0))), folder, "accounts")
     entries = store.save(ledger.journal_entries(settlement), folder, "journal")
     if journal_table:
-        from tally.sources import catalog
-
         catalog.append_rows(entries, journal_table)
     return {"statuses": statuses, "accounts": balances, "journal": entries}
 
@@ -152,10 +150,17 @@ def daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.daily_balances(ledger.journal_entries(_settle(spark, data_dir)), _table(spark, data_dir, "accounts"))
 
 
-def set_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Accounts with the latest of each user's balance updates; stored as the new accounts table."""
-    updated = ledger.set_balances(_table(spark, data_dir, "accounts"), _table(spark, data_dir, "balance_updates"))
-    return store.save(updated, store.output_folder(spark, "set_balances", out_dir), "accounts")
+def set_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None) -> DataFrame:
+    """Accounts with the latest of each user's balance updates; stored as the new accounts table.
+
+    With ``database``, accounts are those of the catalog table there, which the new ones replace.
+    """
+    before = catalog.scan_table(spark, f"{database}.accounts") if database else _table(spark, data_dir, "accounts")
+    updated = ledger.set_balances(before, _table(spark, data_dir, "balance_updates"))
+    saved = store.save(updated, store.output_folder(spark, "set_balances", out_dir), "accounts")
+    if database:
+        catalog.replace_table(saved, f"{database}.accounts")
+    return saved
 
 
 def bank_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None, journal_table: str | None = None) -> DataFrame:
@@ -176,8 +181,6 @@ def bank_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     store.save(final.where("closed IS NULL").select("user_id", "account_number", "balance"), folder, "accounts")
     entries = store.save(ledger.journal_entries(settled), folder, "journal")
     if journal_table:
-        from tally.sources import catalog
-
         catalog.append_rows(entries, journal_table)
     return final.select("user_id", "account_number", "opened", "closed", "balance")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import norm_name, jvm_trim
-from tally.operators import directory, relevancy, replies, words
+from tally.operators import directory, phrases, relevancy, replies, words
 from tally.operators.ordinals import first_rows
 from tally.sources import catalog, store
 from tally.sources.tables import read_table
@@ -167,6 +167,17 @@ def search_reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("seq", "user_id", "term", "status", "hit_count", "error_code")
 
 
+def phrase_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Where every word stands in every article; stored sorted by word, for ``phrases.count_terms``."""
+    index = phrases.index_positions(read_table(spark, data_dir, "articles"))
+    return store.save(phrases.store_order(index), store.output_folder(spark, "phrase_index", out_dir), "index")
+
+
+def month_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty words most typical of each month's articles."""
+    return relevancy.month_keywords(read_table(spark, data_dir, "articles"))
+
+
 def search_reply_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replies and saved replies per (status, error code)."""
     return replies.reply_status_counts(read_table(spark, data_dir, "search_responses"))
@@ -198,44 +209,50 @@ def directory_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.directory_name_clashes(read_table(spark, data_dir, "users"))
 
 
-def _directory_job(spark: SparkSession, data_dir: str, out_dir: str | None, job: str, operator) -> DataFrame:
-    users = read_table(spark, data_dir, "users")
+def _directory_job(spark: SparkSession, data_dir: str, out_dir: str | None, job: str, operator, database: str | None) -> DataFrame:
+    """Run ``operator`` on the users and the command log; store its statuses and the new users.
+
+    With ``database``, users are those of the catalog table there, which the new ones replace.
+    """
+    users = catalog.scan_table(spark, f"{database}.users") if database else read_table(spark, data_dir, "users")
     commands = read_table(spark, data_dir, "user_commands")
     statuses, rewritten = operator(users, commands)
     folder = store.output_folder(spark, job, out_dir)
     saved = store.save(statuses, folder, "statuses")
-    store.save(rewritten.select(*directory.USER_COLUMNS), folder, "users")
+    changed = store.save(rewritten.select(*directory.USER_COLUMNS), folder, "users")
+    if database:
+        catalog.replace_table(changed, f"{database}.users")
     return saved
 
 
-def register_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def register_users(spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None) -> DataFrame:
     """Apply registrations; stores the users table with the new users appended."""
 
     def op(users, commands):
         statuses, new_users = directory.register_users(users, commands)
         return statuses, users.select(*directory.USER_COLUMNS).unionByName(new_users)
 
-    return _directory_job(spark, data_dir, out_dir, "register_users", op)
+    return _directory_job(spark, data_dir, out_dir, "register_users", op, database)
 
 
-def soft_delete_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def soft_delete_users(spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None) -> DataFrame:
     """Apply deletions as soft deletes; saved words are untouched."""
-    return _directory_job(spark, data_dir, out_dir, "soft_delete_users", directory.soft_delete_users)
+    return _directory_job(spark, data_dir, out_dir, "soft_delete_users", directory.soft_delete_users, database)
 
 
-def change_passwords(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def change_passwords(spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None) -> DataFrame:
     """Apply password changes of users who give their current secret."""
-    return _directory_job(spark, data_dir, out_dir, "change_passwords", directory.change_passwords)
+    return _directory_job(spark, data_dir, out_dir, "change_passwords", directory.change_passwords, database)
 
 
-def rename_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rename_users(spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None) -> DataFrame:
     """Apply username changes."""
-    return _directory_job(spark, data_dir, out_dir, "rename_users", directory.rename_users)
+    return _directory_job(spark, data_dir, out_dir, "rename_users", directory.rename_users, database)
 
 
-def directory_command_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def directory_command_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None) -> DataFrame:
     """Apply one mixed batch of directory commands; returns a status per command."""
-    return _directory_job(spark, data_dir, out_dir, "directory_command_batch", directory.apply_command_batch)
+    return _directory_job(spark, data_dir, out_dir, "directory_command_batch", directory.apply_command_batch, database)
 
 
 def news_bootstrap(spark: SparkSession, data_dir: str, root_secret: str | None = None,

@@ -1,9 +1,10 @@
-"""Catalog tables of the news service: create, scan, append and replace.
+"""Catalog tables: create, scan, append and replace.
 
 Parquet catalog tables refuse UPDATE, DELETE and MERGE, and a table cannot be
-overwritten while it is being read. A replacement is therefore written to a
-staging table and swapped in by renames; the previous version is kept under a
-dated name rather than dropped, so nothing is deleted by the job itself.
+overwritten while it is being read. A table is therefore a view over its current
+version. A replacement is written as a new version, and one statement lets the view show
+it. Readers always find the old rows or the new ones. Earlier versions stay until
+someone drops them, so queries that began before go on undisturbed.
 """
 
 from __future__ import annotations
@@ -19,17 +20,33 @@ NEWS_TABLE_DDL = {
 }
 
 
+_VERSION = "tally.version"
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _show(spark: SparkSession, name: str, version: str) -> None:
+    """Let the view ``name`` show the rows of ``version``."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} TBLPROPERTIES ('{_VERSION}' = '{version}') AS SELECT * FROM {_quote(version)}")
+
+
+def current_version(spark: SparkSession, name: str) -> str:
+    """The table that holds the rows of ``name``: its current version, or itself if it is a plain table."""
+    return {row[0]: row[1] for row in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}.get(_VERSION, name)
+
+
 def create_tables(spark: SparkSession, database: str, location: str | None = None,
                   tables: dict[str, str] | None = None) -> None:
     """Create the database and its typed, empty tables unless they exist. Safe to repeat."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
-    for name, columns in (tables or NEWS_TABLE_DDL).items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(database + '.' + name)} ({columns}) USING parquet")
+    for table, columns in (tables or NEWS_TABLE_DDL).items():
+        name = f"{database}.{table}"
+        if not spark.catalog.tableExists(name):
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name + '__v0')} ({columns}) USING parquet")
+            _show(spark, name, f"{name}__v0")
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
@@ -39,22 +56,23 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 
 def append_rows(df: DataFrame, name: str) -> None:
     """Append rows to an existing catalog table, matching columns by name."""
-    target = df.sparkSession.table(name).columns
-    df.select(*target).write.insertInto(name)
+    spark = df.sparkSession
+    df.select(*spark.table(name).columns).write.insertInto(current_version(spark, name))
 
 
 def replace_table(df: DataFrame, name: str) -> str:
-    """Replace table ``name`` with ``df`` (which may be computed from it).
+    """Replace the rows of table ``name`` with ``df``, which may be computed from it.
 
-    Writes a staging table first, then renames the old table aside and the staging
-    table in. Returns the name the previous version is kept under. Assumes a single
-    writer; the two renames are not atomic.
+    Returns the name of the previous version. Of two writers at once, the last one wins.
+    A plain table of that name, made by other tools, is renamed first; only that once,
+    readers can miss it for a moment.
     """
     spark = df.sparkSession
-    suffix = f"{time.strftime('%Y%m%d%H%M%S')}_{uuid.uuid4().hex[:8]}"
-    staging = f"{name}__staging_{suffix}"
-    previous = f"{name}__previous_{suffix}"
-    df.write.format("parquet").saveAsTable(staging)
-    spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(previous)}")
-    spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
+    version = f"{name}__v{time.strftime('%Y%m%d%H%M%S')}_{uuid.uuid4().hex[:8]}"
+    df.write.format("parquet").saveAsTable(version)
+    previous = current_version(spark, name)
+    if previous == name:
+        previous = f"{version}_before"
+        spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(previous)}")
+    _show(spark, name, version)
     return previous

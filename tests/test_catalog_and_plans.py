@@ -8,9 +8,9 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from tally.operators import ledger, logins, relevancy, words
-from tally.plans import news
+from tally.plans import bank, news
 from tally.sources import catalog
-from tally.sources.tables import read_table
+from tally.sources.tables import SCHEMAS, read_table
 
 
 def _plan(df) -> str:
@@ -32,6 +32,32 @@ def test_catalog_create_append_replace(spark, sf0001, scratch):
     assert catalog.scan_table(spark, previous).count() == users.count()
 
 
+def test_a_plain_table_can_be_replaced_and_readers_keep_their_version(spark, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS plain_test LOCATION '{scratch}/plain_test.db'")
+    spark.range(3).write.saveAsTable("plain_test.t")
+    for n in (5, 7):
+        before = spark.table("plain_test.t")
+        rows = before.count()
+        previous = catalog.replace_table(before.limit(0).union(spark.range(n)), "plain_test.t")
+        assert (before.count() if n == 7 else rows, spark.table(previous).count(), spark.table("plain_test.t").count()) == (rows, rows, n)
+    catalog.append_rows(spark.range(2), "plain_test.t")
+    assert spark.table("plain_test.t").count() == 9
+
+
+def test_jobs_change_catalog_tables(spark, sf0001, scratch):
+    tables = {"users": SCHEMAS["users"], "accounts": SCHEMAS["accounts"]}
+    catalog.create_tables(spark, "jobs_test", location=os.path.join(scratch, "jobs_test.db"), tables=tables)
+    for name in tables:
+        catalog.append_rows(read_table(spark, sf0001, name), f"jobs_test.{name}")
+    first = news.soft_delete_users(spark, sf0001, database="jobs_test").where("status = 'ok'")
+    assert first.count() > 0
+    assert spark.table("jobs_test.users").join(first, F.col("user_id") == F.col("target_id")).where("not deleted").count() == 0
+    again = news.soft_delete_users(spark, sf0001, database="jobs_test")
+    assert again.join(first, "seq").where(again["status"] == "ok").count() < first.count()  # deleted ones are gone
+    expected = sorted(bank.set_balances(spark, sf0001, database="jobs_test").collect())
+    assert sorted(spark.table("jobs_test.accounts").collect()) == expected == sorted(bank.set_balances(spark, sf0001).collect())
+
+
 def test_bootstrap_is_idempotent(spark, sf0001, scratch):
     first = news.news_bootstrap(spark, sf0001, root_secret="made-up", database="news_boot",
                                 out_dir=scratch).collect()

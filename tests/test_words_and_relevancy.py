@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from tally.operators import relevancy, words
+from tally.operators import phrases, relevancy, words
+from tally.plans import news
+from tally.sources.tables import read_table
 
 WORDS = "word_id bigint, user_id bigint, word string, hit_count bigint"
 ROWS = [(1, 2, "ipsum", 120), (2, 2, "gristle", 15), (3, 2, "onomatopoeia", 15),
@@ -93,3 +95,10 @@ def test_estimates_of_few_savers_are_exact(spark):
     expected = words.query_frequency(saves).select("word", "users").collect()
     found = {r["word"]: r["users_estimate"] for r in words.approx_query_frequency(saves).collect()}
     assert found == {r["word"]: float(r["users"]) for r in expected}
+
+
+def test_terms_are_counted_from_the_index_alone(spark, sf0001, scratch):
+    index = news.phrase_index(spark, sf0001, out_dir=scratch)
+    terms = read_table(spark, sf0001, "search_terms").union(spark.createDataFrame([("the the the",), ("a a",)], "term string"))
+    expected = relevancy.term_relevancy(read_table(spark, sf0001, "articles"), terms)
+    assert sorted(phrases.count_terms(index, terms).collect()) == sorted(expected.collect())
