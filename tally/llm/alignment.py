@@ -82,7 +82,7 @@ class PairedTokenizers:
     """
 
     #: Characters of the stretches that are remembered.
-    remembered = 8_000_000
+    remembered = 2_500_000
 
     def __init__(self, byte_vocabulary: bytes, piece_model: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
