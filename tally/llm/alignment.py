@@ -23,6 +23,7 @@ import pyarrow as pa
 import sentencepiece
 import tiktoken
 import tokenizers
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -226,8 +227,9 @@ def encode_texts(texts: DataFrame, models: Broadcast) -> DataFrame:
         for batch in batches:
             packed, pairs, n = _encode(batch.column(1).to_pylist(), coder)
             keys = pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch.column(0))
-            yield pa.RecordBatch.from_arrays([keys, *[pa.array([x], pa.binary()) for x in (pickle.dumps(packed, 5), pairs.tobytes(), n.astype(np.int64).tobytes())]],
+            yield pa.RecordBatch.from_arrays([keys, *[pa.array([x], pa.binary()) for x in (zstandard.compress(pickle.dumps(packed, 5), 1), pairs.tobytes(), n.astype(np.int64).tobytes())]],
                                              names=["keys", "data", "pairs", "n"])
+        coder.forget()  # the next stages need the memory
 
     schema = StructType([StructField("keys", ArrayType(key)), *[StructField(name, BinaryType()) for name in ("data", "pairs", "n")]])
     return texts.mapInArrow(run, schema)
@@ -331,7 +333,7 @@ def align(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes, key: str
         for batch in batches:
             for keys, data in zip(batch.column(0), batch.column(1)):
                 begin, held, rows = 0, 0, []
-                for end, aligned in enumerate(_weigh_texts(len(keys), pickle.loads(data.as_py()), weights.value), 1):
+                for end, aligned in enumerate(_weigh_texts(len(keys), pickle.loads(zstandard.decompress(data.as_py())), weights.value), 1):
                     rows.append(aligned)
                     held += len(aligned[1])
                     if held > _OUTPUT_BYTES or end == len(keys):
