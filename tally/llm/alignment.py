@@ -53,7 +53,7 @@ def token_groups(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[i
     ends_a = {end: i for i, end in enumerate(accumulate([sizes_a[x] for x in a]), 1)}
     ends_b = {end: i for i, end in enumerate(accumulate([sizes_b[x] for x in b]), 1)}
     i = j = 0
-    for end in sorted(ends_a.keys() & ends_b.keys()):
+    for end in [end for end in ends_a if end in ends_b]:  # common ends, in ascending order like all ends
         yield a[i:ends_a[end]], b[j:ends_b[end]]
         i, j = ends_a[end], ends_b[end]
 
@@ -154,7 +154,7 @@ class PairedTokenizers:
                 if len(one) == len(other) == 1:
                     x, y = one[0], other[0]
                     left -= sizes_a[x]
-                    texts.append(f"{x}|{y}")
+                    texts.append(names[x] + "|" + names[y])
                     links.append(x << 32 | y)
                     continue
                 left -= sum([sizes_a[x] for x in one])
@@ -229,7 +229,6 @@ def encode_texts(texts: DataFrame, models: Broadcast) -> DataFrame:
             keys = pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch.column(0))
             yield pa.RecordBatch.from_arrays([keys, *[pa.array([x], pa.binary()) for x in (zstandard.compress(pickle.dumps(packed, 5), 1), pairs.tobytes(), n.astype(np.int64).tobytes())]],
                                              names=["keys", "data", "pairs", "n"])
-        coder.forget()  # the next stages need the memory
 
     schema = StructType([StructField("keys", ArrayType(key)), *[StructField(name, BinaryType()) for name in ("data", "pairs", "n")]])
     return texts.mapInArrow(run, schema)
@@ -330,6 +329,7 @@ def align(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes, key: str
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load.cache_clear()  # the tokenizers are done, and what follows needs their memory
         for batch in batches:
             for keys, data in zip(batch.column(0), batch.column(1)):
                 begin, held, rows = 0, 0, []
