@@ -75,8 +75,8 @@ def account_command_batch(spark: SparkSession, data_dir: str, out_dir: str | Non
     new_accounts = store.save(accts, folder, "accounts")
     if jdbc_url:
         props = jdbc_properties or {}
-        jdbc.write_jdbc(new_holders, jdbc_url, "holders", props, mode="overwrite")
-        jdbc.write_jdbc(new_accounts, jdbc_url, "accounts", props, mode="overwrite")
+        jdbc.publish_changes(new_holders, jdbc_url, "holders", "user_id", props)
+        jdbc.publish_changes(new_accounts, jdbc_url, "accounts", "user_id", props)
     return saved
 
 
@@ -260,14 +260,14 @@ def import_accounts_jdbc(spark: SparkSession, url: str, properties: dict[str, st
 
 def publish_holders_jdbc(spark: SparkSession, data_dir: str, url: str, properties: dict[str, str],
                          table: str = "balance_view", num_partitions: int | None = None) -> DataFrame:
-    """Replace the database's balance view with holders joined to accounts, then read it back.
+    """Bring the database's balance view up to date with holders joined to accounts, then read it back.
 
-    Write errors propagate; nothing is reported as published unless the write succeeded.
+    Only rows that differ are changed, in one transaction. Write errors propagate; nothing is reported as published unless the write succeeded.
     """
     from tally.sources import jdbc
 
     view = balance_view(spark, data_dir)
-    jdbc.write_jdbc(view, url, table, properties, mode="overwrite")
+    jdbc.publish_changes(view, url, table, "user_id", properties)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     back = jdbc.read_jdbc(spark, url, table, "user_id", n, properties,
                           schema="user_id BIGINT, account_number BIGINT, balance DECIMAL(18,2)")
