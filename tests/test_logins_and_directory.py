@@ -5,6 +5,7 @@ Names and secrets below are made up for the tests.
 
 import datetime as dt
 import hashlib
+import random
 
 from tally.operators import directory, logins
 
@@ -41,6 +42,26 @@ def test_lockout_counting(spark):
     assert locks[0].locked_until - locks[0].ts == dt.timedelta(seconds=10)
 
 
+def test_batches_continue_open_failures(spark):
+    # Made-up attempts of a few clients; client 0 makes half of them. Batches of odd sizes, one of them empty.
+    rng = random.Random(5)
+    rows = [(i, T0 + dt.timedelta(seconds=i), "news", rng.choice([0, 0, 0, 1, 2, 3]), rng.random() < 0.25) for i in range(400)]
+    expected, counts = [], {}
+    for seq, _, _, client, ok in rows:
+        counts[client] = 0 if ok else counts.get(client, 0) + 1
+        if counts[client] == 3:
+            expected.append(seq)
+            counts[client] = 0
+    found, still_open = [], spark.createDataFrame([], "service string, client_id bigint, failures int")
+    for begin, end in [(0, 1), (1, 150), (150, 150), (150, 153), (153, 400)]:
+        batch = spark.createDataFrame(rows[begin:end], "seq long, ts timestamp_ntz, service string, client_id long, ok boolean")
+        locked, still_open = logins.continue_lockouts(batch, still_open)
+        found += [row.seq for row in locked.collect()]
+        still_open = still_open.checkpoint()
+    assert sorted(found) == expected
+    assert {row.client_id: row.failures for row in still_open.collect()} == {c: n for c, n in counts.items() if n}
+
+
 def test_lockouts_of_a_busy_client_across_partitions(spark):
     # One client makes most attempts; the numbering must still follow seq order exactly.
     rows, expected = [], []
