@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -30,6 +31,7 @@ PHRASES = {
 }
 
 # Sentences of common notices, with their labels. They count when most of their words appear in order.
+# Licenses whose notices differ in a word or two are told apart by their names alone.
 NOTICES = {
     "this program is free software you can redistribute it and or modify it": "gpl-notice",
     "licensed under the apache license version 2 0": "apache-2.0-notice",
@@ -39,6 +41,17 @@ NOTICES = {
     "permission to use copy modify and or distribute this software for any purpose": "isc-notice",
     "this is free and unencumbered software released into the public domain": "unlicense-notice",
     "licensed under cc by nc 4 0": "cc-by-nc-notice",
+    "this program is distributed in the hope that it will be useful but without any warranty": "gpl-notice",
+    "gnu lesser general public license": "lgpl-notice",
+    "gnu affero general public license": "agpl-notice",
+    "you may not use this file except in compliance with the license": "apache-2.0-notice",
+    "software distributed under the license is distributed on an as is basis without warranties or conditions of any kind": "apache-2.0-notice",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-notice",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-notice",
+    "may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-notice",
+    "made available under the terms of the eclipse public license": "epl-notice",
+    "distributed under the boost software license version 1 0": "boost-notice",
+    "creative commons attribution sharealike": "cc-by-sa-notice",
 }
 
 # Frequent words: a pair made of these alone says nothing about a license.
@@ -60,14 +73,42 @@ def template_pairs(phrases: dict[str, str], notices: dict[str, str]) -> list[tup
     return rows
 
 
+def ordered_run(hits: list[tuple[int, int]], length: int, drift: int) -> tuple[int, int]:
+    """(first word, matches) of the longest run of ``hits`` that reads like the template.
+
+    ``hits`` are (word in the document, position in the template). Both rise along a run,
+    neighbours lie at most ``drift`` diagonals apart, and the run is at most a quarter and
+    ``drift`` words longer than the template's ``length``. The work is bounded by hits times positions.
+    """
+    longest, span = (0, 0), length + length // 4 + drift
+    runs: dict[int, tuple[int, int, int]] = {}  # the last position of a run: its matches, first and last word
+    for at, position in sorted(hits):
+        best = (1, at)
+        for before, (n, first, last) in runs.items():
+            if before < position and last < at and abs(at - last - position + before) <= drift and at - first < span:
+                best = max(best, (n + 1, first))
+        if position not in runs or best[0] >= runs[position][0] or at - runs[position][1] >= span:
+            runs[position] = (*best, at)
+        longest = max(longest, best, key=lambda run: run[0])
+    return longest[1], longest[0]
+
+
+def _verify(drift: int):
+    @F.pandas_udf("first long, covered long")
+    def verify(hits: pd.Series, length: pd.Series) -> pd.DataFrame:
+        found = [(None, None) if h is None else ordered_run([(x["at"], x["position"]) for x in h], n, drift) for h, n in zip(hits, length)]
+        return pd.DataFrame(found, columns=["first", "covered"]).astype("Int64")
+    return verify
+
+
 def scan(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None,
          coverage: float = 0.75, drift: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: the licenses it names and where.
 
     Columns: key, ``n_words``, and ``matches``, an array of (template label, whole, first
     word, score) ordered by place. ``whole`` marks exact phrases, which may occur many
-    times. Notices match when one stretch of merged diagonals, at most ``drift`` apart,
-    holds at least ``coverage`` of the notice's word pairs; the score is that share.
+    times. Notices match when a run of word pairs in the notice's order, on diagonals at most
+    ``drift`` apart, has at least ``coverage`` of the notice's pairs; the score is that share.
     Null, empty and wordless texts have no matches; repeated rows are separate documents.
     """
     spark = docs.sparkSession
@@ -102,18 +143,22 @@ def scan(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[s
     hits = every.join(F.broadcast(templates), "pair", "left").where("template is not null or at = 0")
     at = F.col("at") - 1
     by_diagonal = hits.groupBy("doc_id", "row", "n_words", "template", "label", "whole", "n_pairs", "length", (at - F.col("position")).alias("diagonal")).agg(
-        F.count("position").alias("votes"), F.min(at).alias("first"), F.collect_set("position").alias("positions"))
+        F.collect_set("position").alias("positions"))
     # Exact phrases need all their pairs on one diagonal; notices merge neighbouring diagonals.
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = (F.col("diagonal") - F.lag("diagonal").over(order) > F.when(F.col("whole"), 0).otherwise(drift)).cast("int")
     stretches = by_diagonal.withColumn("stretch", F.sum(F.coalesce(apart, F.lit(0))).over(order))
-    spans = stretches.groupBy("doc_id", "row", "n_words", "template", "label", "whole", "n_pairs", "stretch").agg(
-        F.min("diagonal").alias("diagonal"), F.min("first").alias("first"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("covered"))
-    score = F.col("covered") / F.col("n_pairs")
+    hits_here = F.transform("positions", lambda p: F.struct((F.col("diagonal") + p).alias("at"), p.alias("position")))
+    spans = stretches.groupBy("doc_id", "row", "n_words", "template", "label", "whole", "n_pairs", "length", "stretch").agg(
+        F.min("diagonal").alias("place"), F.flatten(F.collect_list(hits_here)).alias("hits"))
+    # Positions in any order are at least as many as those of a run, so few stretches need verifying.
+    covered = F.size(F.array_distinct(F.col("hits.position")))
+    likely = ~F.col("whole") & (covered >= F.col("n_pairs") * coverage)
+    verified = spans.withColumn("covered", covered).withColumn("run", _verify(drift)(F.when(likely, F.col("hits")), "length"))
+    score = F.when(F.col("whole"), F.col("covered")).otherwise(F.col("run.covered")) / F.col("n_pairs")
     found = F.when(F.col("template").isNotNull() & (score >= F.when(F.col("whole"), 1.0).otherwise(coverage)),
-                   F.struct(F.when(F.col("whole"), F.col("diagonal")).otherwise(F.col("first")).alias("first_word"), "label", "whole", score.alias("score")))
-    return spans.groupBy("doc_id", "row", "n_words").agg(F.sort_array(F.collect_list(found)).alias("matches")).drop("row").withColumnRenamed("doc_id", key)
+                   F.struct(F.when(F.col("whole"), F.col("place")).otherwise(F.col("run.first")).alias("first_word"), "label", "whole", score.alias("score")))
+    return verified.groupBy("doc_id", "row", "n_words").agg(F.sort_array(F.collect_list(found)).alias("matches")).drop("row").withColumnRenamed("doc_id", key)
 
 
 def summarize(scanned: DataFrame, key: str = "doc_id") -> DataFrame:

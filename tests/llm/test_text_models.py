@@ -44,3 +44,27 @@ def test_license_places_equal_a_search_of_the_words(spark, odd_docs, no_docs):
     assert "apache-2.0-notice" in next(row for row in scanned if row["doc_id"] == 4)["labels"]  # one word was put in
     assert license_scan.scan(odd_docs).count() == odd_docs.count()
     assert license_scan.scan(no_docs).count() == 0
+
+
+def test_license_notices_must_read_in_order(spark):
+    apache = "licensed under the apache license version 2 0"
+    mit = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+    texts = {  # notices changed for the test
+        1: ("2 0 version 2 license version apache license the apache licensed under", "apache"),
+        2: (" filler words between ".join(mit.split()), ""),
+        3: ("and so ".join(f"{a} {b} " + "x " * 40 for a, b in zip(mit.split(), mit.split()[1:])), ""),
+        4: ("intro " * 50 + apache.replace("apache", "new apache") + " outro" * 50, "apache,apache-2.0-notice"),
+        5: (mit.replace("any person", "every person") + ". " + apache, "apache,apache-2.0-notice,mit-notice"),
+        6: ("released under the GNU Lesser General Public License", "lgpl-notice"),
+        7: ((mit + " and ") * 300, "mit-notice"),
+    }
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in texts.items()], "doc_id long, text string")
+    found = {row["doc_id"]: row["labels"] for row in license_scan.summarize(license_scan.scan(docs)).collect()}
+    assert found == {i: labels for i, (_, labels) in texts.items()}
+
+
+def test_ordered_runs():
+    assert license_scan.ordered_run([], 5, 3) == (0, 0)
+    assert license_scan.ordered_run([(10 + i, i) for i in range(5)], 6, 3) == (10, 5)
+    assert license_scan.ordered_run([(10 - i, i) for i in range(5)], 6, 3)[1] == 1
+    assert license_scan.ordered_run([(10, 0), (11, 1), (14, 2), (15, 3), (90, 4)], 6, 3) == (10, 4)
