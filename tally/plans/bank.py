@@ -96,12 +96,13 @@ def _settle(spark: SparkSession, data_dir: str) -> ledger.Settlement:
 
 
 def settle_and_store(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     journal_table: str | None = None) -> dict[str, DataFrame]:
+                     journal_table: str | None = None, monthly_journal: str | None = None) -> dict[str, DataFrame]:
     """Settle all requests and store statuses, quarantine, closing balances and journal.
 
     A rerun into the same ``out_dir`` overwrites its own outputs, so nothing is posted
     twice. With ``journal_table`` (a catalog table) the journal rows are also appended
-    there.
+    there. With ``monthly_journal`` they replace their months of that table, which is right for
+    requests that cover whole months, and safe to repeat.
     """
     settlement = _settle(spark, data_dir)
     folder = store.output_folder(spark, "settle_money_requests", out_dir)
@@ -112,6 +113,8 @@ def settle_and_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     entries = store.save(ledger.journal_entries(settlement), folder, "journal")
     if journal_table:
         catalog.append_rows(entries, journal_table)
+    if monthly_journal:
+        catalog.replace_months(entries, monthly_journal)
     return {"statuses": statuses, "accounts": balances, "journal": entries}
 
 

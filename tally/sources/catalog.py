@@ -5,6 +5,8 @@ overwritten while it is being read. A table is therefore a view over its current
 version. A replacement is written as a new version, and one statement lets the view show
 it. Readers always find the old rows or the new ones. Earlier versions stay until
 someone drops them, so queries that began before go on undisturbed.
+
+History tables are partitioned by month instead, and a job replaces the months it computed.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 NEWS_TABLE_DDL = {
     "users": "user_id BIGINT, username STRING, password_hash STRING, admin BOOLEAN, deleted BOOLEAN",
@@ -76,3 +79,26 @@ def replace_table(df: DataFrame, name: str) -> str:
         spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(previous)}")
     _show(spark, name, version)
     return previous
+
+
+def replace_months(df: DataFrame, name: str, time_column: str = "ts") -> None:
+    """Replace the calendar months that occur in ``df``, and only those, in table ``name``.
+
+    A rerun of a job therefore stores nothing twice. The table is created if needed, with an
+    added column ``month``, by which filters skip the files of other months; rows without a time
+    share a month of their own. A month is cut by time into as many files as its rows need.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in df.dtypes)
+        # The option lets an overwrite keep the partitions that it doesn't write.
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns}, month DATE) USING parquet "
+                  "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (month)")
+    rows = df.withColumn("month", F.trunc(time_column, "month")).select(*spark.table(name).columns)
+    rows.repartitionByRange("month", time_column).write.insertInto(name, overwrite=True)
+
+
+def scan_months(spark: SparkSession, name: str, first: str, last: str) -> DataFrame:
+    """Rows of the months from ``first`` to ``last`` (any day of them, as yyyy-MM-dd); other months aren't read."""
+    month = lambda day: F.trunc(F.lit(day).cast("date"), "month")
+    return spark.table(name).where(F.col("month").between(month(first), month(last)))

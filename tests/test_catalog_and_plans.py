@@ -44,6 +44,27 @@ def test_a_plain_table_can_be_replaced_and_readers_keep_their_version(spark, scr
     assert spark.table("plain_test.t").count() == 9
 
 
+def test_a_rerun_replaces_only_its_months(spark, sf0001, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS months_test LOCATION '{scratch}/months_test.db'")
+    table = "months_test.journal"
+    entries = bank.settle_and_store(spark, sf0001, monthly_journal=table)["journal"]
+    stored = lambda: sorted(spark.table(table).drop("month").collect())
+    everything = sorted(entries.collect())
+    assert stored() == everything
+    march = entries.where("month(ts) = 3")
+    catalog.replace_months(march, table)
+    assert stored() == everything
+    catalog.replace_months(march.limit(1), table)
+    assert len(stored()) == len(everything) - march.count() + 1
+    catalog.replace_months(entries.limit(1).withColumn("ts", F.lit(None).cast("timestamp_ntz")), table)
+    assert spark.table(table).where("month is null").count() == 1
+    spring = catalog.scan_months(spark, table, "2024-04-30", "2024-05-01")
+    assert spring.count() == entries.where("month(ts) in (4, 5)").count()
+    assert re.search(r"PartitionFilters: \[.*month", _plan(spring))
+    scanned = spring.select("_metadata.file_path").distinct().collect()
+    assert {re.search(r"month=([\d-]+)", row[0])[1] for row in scanned} == {"2024-04-01", "2024-05-01"}
+
+
 def test_jobs_change_catalog_tables(spark, sf0001, scratch):
     tables = {"users": SCHEMAS["users"], "accounts": SCHEMAS["accounts"]}
     catalog.create_tables(spark, "jobs_test", location=os.path.join(scratch, "jobs_test.db"), tables=tables)
