@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tally.llm.textbatch import shingle_hashes, word_hashes
 from tally.operators.layout import spread
+from tally.operators.ordinals import BROADCAST_ROW_LIMIT
 
 # Phrases that name a license outright, with their labels. They count only as a whole.
 PHRASES = {
@@ -112,9 +113,9 @@ def scan(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[s
     Null, empty and wordless texts have no matches; repeated rows are separate documents.
     """
     spark = docs.sparkSession
+    known = template_pairs(PHRASES if phrases is None else phrases, NOTICES if notices is None else notices)
     templates = spark.createDataFrame(
-        template_pairs(PHRASES if phrases is None else phrases, NOTICES if notices is None else notices),
-        "pair long, template int, label string, whole boolean, position long, n_pairs int, length long")
+        known, "pair long, template int, label string, whole boolean, position long, n_pairs int, length long")
     source = spread(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")))
     schema = StructType([source.schema[0], StructField("row", LongType()), StructField("n_words", LongType()),
                          StructField("pairs", ArrayType(LongType()))])
@@ -140,7 +141,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[s
     grams = source.mapInArrow(run, schema)
     # Position -1 carries the document itself through the join, so documents without a match stay.
     every = grams.select("doc_id", "row", "n_words", F.posexplode(F.concat(F.array(F.lit(None).cast("long")), "pairs")).alias("at", "pair"))
-    hits = every.join(F.broadcast(templates), "pair", "left").where("template is not null or at = 0")
+    hits = every.join(F.broadcast(templates) if len(known) <= BROADCAST_ROW_LIMIT else templates, "pair", "left").where("template is not null or at = 0")
     at = F.col("at") - 1
     by_diagonal = hits.groupBy("doc_id", "row", "n_words", "template", "label", "whole", "n_pairs", "length", (at - F.col("position")).alias("diagonal")).agg(
         F.collect_set("position").alias("positions"))
