@@ -37,3 +37,10 @@ def test_pieces_fill_sequences_without_gaps(odd_docs, word_vocabulary):
 
 def test_no_documents_give_no_sequences(no_docs, word_vocabulary):
     assert packing.pack(packing.cut_pieces(no_docs, word_vocabulary, end_id=0)).count() == 0
+
+
+def test_no_task_tokenizes_and_counts_at_once(odd_docs, word_vocabulary, monkeypatch):
+    plans, save = [], packing.save
+    monkeypatch.setattr(packing, "save", lambda df, *where: plans.append(df._jdf.queryExecution().executedPlan().toString()) or save(df, *where))
+    packing.pack(packing.cut_pieces(odd_docs, word_vocabulary, end_id=0))
+    assert plans and all(plan.count("MapInArrow") == 1 for plan in plans)
