@@ -156,3 +156,10 @@ def test_a_registration_and_a_rename_cannot_take_the_same_name(spark):
     statuses, after = directory.apply_command_batch(users, commands)
     assert {r["seq"]: r["status"] for r in statuses.collect()} == {1: "ok", 2: "conflict", 3: "ok", 4: "conflict", 5: "ok"}
     assert sorted(r["username"] for r in after.collect()) == ["bob", "eve", "kim", "zoe"]
+
+
+def test_a_large_directory_is_not_broadcast(spark):
+    attempts = spark.createDataFrame([(1, "bank", "7", "made up")], "seq long, service string, username string, secret string")
+    hinted = lambda n: "broadcast" in logins.judge_attempts(attempts, spark.range(n).selectExpr(
+        "'bank' AS service", "string(id) AS login_key", "id AS user_id", "'' AS stored"))._jdf.queryExecution().analyzed().toString().lower()
+    assert hinted(1000) and not hinted(150_000)
