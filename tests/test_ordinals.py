@@ -47,3 +47,12 @@ def test_running_flag_count_within_hot_key(spark):
     running = F.sum(F.when(F.col("flag"), 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0))
     want = {r.id: (r.p, r.c) for r in df.select("id", F.row_number().over(w).alias("p"), running.alias("c")).collect()}
     assert got == want
+
+
+def test_pieces_of_many_keys_are_not_broadcast(spark):
+    def hints(n):
+        numbered = with_position_within(spark.range(n), ["id"], [F.col("id")], num_partitions=2)
+        return numbered._jdf.queryExecution().analyzed().toString().lower().count("strategy=broadcast")
+
+    # The offsets of the partitions always are.
+    assert 0 < hints(150_000) == hints(1000) - 1
