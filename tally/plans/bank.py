@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,6 +108,8 @@ def settle_and_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     settlement = _settle(spark, data_dir)
     folder = store.output_folder(spark, "settle_money_requests", out_dir)
+    # Statuses and journal both need the settled requests, which take a join of all requests.
+    settlement = replace(settlement, requests=store.save(settlement.requests, folder, "requests"))
     statuses = store.save(ledger.settlement_statuses(settlement), folder, "statuses")
     store.save(statuses.where(F.col("status") == "invalid"), folder, "quarantine")
     balances = store.save(ledger.set_balances(_table(spark, data_dir, "accounts"),

@@ -277,3 +277,12 @@ def test_account_activity_against_serial_loop(spark, sf0001):
     got = {(r.user_id, r.month, r.kind): (r.accepted, r.refused, r.accepted_amount)
            for r in ledger.account_activity(settled).collect()}
     assert got == expected
+
+
+def test_stored_outputs_share_one_join_of_all_requests(spark, sf0001, scratch, monkeypatch):
+    from tally.plans import bank
+
+    plans, save = {}, bank.store.save
+    monkeypatch.setattr(bank.store, "save", lambda df, folder, name: plans.update({name: df._jdf.queryExecution().optimizedPlan().toString()}) or save(df, folder, name))
+    bank.settle_and_store(spark, sf0001, scratch)
+    assert "Join" not in plans["statuses"] + plans["journal"]
