@@ -1,3 +1,4 @@
+import gc
 import os
 import tempfile
 
@@ -26,6 +27,13 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def release_finished_plans():
+    """Spark keeps a DataFrame's broadcast tables until Python collects the DataFrame, which is part of a cycle."""
+    yield
+    gc.collect()
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(_data_root(), "sf0.001")
